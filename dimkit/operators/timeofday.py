@@ -10,7 +10,7 @@ from dimkit.functions import times as TM
 TIME_COLUMNS = ["time_key", "hhmmss", "hhmm", "hour", "minute", "second", "period_of_day"]
 
 
-def _time_columns(hour: Column, minute: Column, second: Column) -> list[Column]:
+def time_columns(hour: Column, minute: Column, second: Column) -> list[Column]:
     text = F.when(hour.isNotNull(), F.format_string("%02d:%02d:%02d", hour, minute, second))
     return [
         text.alias("time_key"),
@@ -27,7 +27,7 @@ def time_dimension(spark: SparkSession, first_second: int = 0, last_second: int
     """One row per second of the day in [first_second, last_second], 24-hour clock."""
     secs = spark.range(first_second, last_second + 1).select(F.col("id").alias("s"))
     s = F.col("s")
-    return secs.select(*_time_columns((s / 3600).cast("long"), ((s % 3600) / 60).cast("long"), s % 60))
+    return secs.select(*time_columns((s / 3600).cast("long"), ((s % 3600) / 60).cast("long"), s % 60))
 
 
 def with_time_of_day(df: DataFrame, col: str) -> DataFrame:
@@ -36,4 +36,4 @@ def with_time_of_day(df: DataFrame, col: str) -> DataFrame:
     Computed from the row's own clock fields, so a fact table needs no join.
     """
     ts = F.col(col)
-    return df.select("*", *_time_columns(F.hour(ts), F.minute(ts), F.second(ts)))
+    return df.select("*", *time_columns(F.hour(ts), F.minute(ts), F.second(ts)))

@@ -141,11 +141,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The current version; with ``schema``, a missing table reads as empty."""
         path = self.current_path(name)
         if path is None:
+            if schema is None:
+                raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current once committed."""

@@ -69,6 +69,29 @@ def dst_end_utc(year: Column, daylight_offset: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(2 - daylight_offset), _day_start(dst_end_day(year)))
 
 
+def dst_start_day_seconds(year: Column) -> Column:
+    """Epoch seconds of 00:00 on the local day daylight time begins (NULL before 1966)."""
+    return F.unix_date(dst_start_day(year)).cast("long") * F.lit(86_400)
+
+
+def dst_end_day_seconds(year: Column) -> Column:
+    """Epoch seconds of 00:00 on the local day daylight time ends (NULL before 1966)."""
+    return F.unix_date(dst_end_day(year)).cast("long") * F.lit(86_400)
+
+
+def offset_from_day_bounds(seconds: Column, start_day_s: Column, end_day_s: Column, daylight_offset: int) -> Column:
+    """Current offset from whole epoch seconds and the shared window days.
+
+    The window days are the same local dates for every zone; only the hour of
+    the switch differs, so callers compute the days once per row and apply
+    this cheap integer test per zone.  NULL days (before 1966) give NULL.
+    """
+    start_s = start_day_s + F.lit((3 - daylight_offset) * 3600)
+    end_s = end_day_s + F.lit((2 - daylight_offset) * 3600)
+    inside = (seconds >= start_s) & (seconds < end_s)
+    return F.when(start_day_s.isNotNull(), F.when(inside, F.lit(daylight_offset)).otherwise(F.lit(daylight_offset - 1))).cast("smallint")
+
+
 def us_current_offset(ts: Column, daylight_offset: int) -> Column:
     """The zone's UTC offset at ``ts`` under the fixed rule (smallint, NULL before 1966)."""
     year = F.year(ts)

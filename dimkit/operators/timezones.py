@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions import times as TM
@@ -74,36 +74,77 @@ def with_zone_offsets(df: DataFrame, col: str) -> DataFrame:
     """One row per input row and US zone with ``zone``, ``timezone_offset``
     and ``current_offset`` at the instant; rows with a NULL instant are dropped."""
     ts = F.col(col)
+    bounded = with_rule_bounds(df.where(ts.isNotNull()), col)
     zones = F.array(*[
         F.struct(F.lit(z.name).alias("zone"), F.lit(z.daylight_offset).cast("smallint").alias("timezone_offset"),
-                 Z.us_current_offset(ts, z.daylight_offset).alias("current_offset"))
+                 Z.offset_from_day_bounds(F.col(RULE_SECONDS), F.col(RULE_START_DAY), F.col(RULE_END_DAY),
+                                          z.daylight_offset).alias("current_offset"))
         for z in Z.US_ZONES
     ])
-    return (df.where(ts.isNotNull())
-              .select("*", F.explode(zones).alias("_z"))
-              .select(*df.columns, "_z.zone", "_z.timezone_offset", "_z.current_offset"))
+    return (bounded.select(*df.columns, F.explode(zones).alias("_z"))
+                   .select(*df.columns, "_z.zone", "_z.timezone_offset", "_z.current_offset"))
+
+
+RULE_SECONDS, RULE_START_DAY, RULE_END_DAY = "_tz_s", "_tz_start_day_s", "_tz_end_day_s"
+
+
+def with_rule_bounds(df: DataFrame, col: str, seconds: Column | None = None) -> DataFrame:
+    """Add the per-row inputs of the US rule: whole epoch seconds of the instant
+    and the epoch seconds of its year's daylight start and end days.
+
+    They are shared by all four zones; keeping them in their own projection
+    (Catalyst does not inline non-trivial expressions used many times) means
+    the calendar arithmetic runs once per row instead of once per zone.
+    """
+    ts = F.col(col)
+    year = F.year(ts)
+    return df.select(
+        "*",
+        (seconds if seconds is not None else TM.epoch_seconds(ts)).alias(RULE_SECONDS),
+        Z.dst_start_day_seconds(year).alias(RULE_START_DAY),
+        Z.dst_end_day_seconds(year).alias(RULE_END_DAY),
+    )
 
 
 def local_time_columns(ts, rules: str = "us", zones=None):
-    cols = []
+    """Offset and local-time columns per zone.
+
+    For ``us`` the frame must carry :func:`with_rule_bounds`; the
+    ``<zone>_datetime`` columns refer to ``<zone>_current_offset`` and belong
+    in a projection above the one that defines it (see :func:`with_local_times`).
+    """
+    offsets, locals_ = [], []
     for z in zones or Z.US_ZONES:
         nominal = F.lit(z.daylight_offset).cast("smallint").alias(f"{z.name}_timezone_offset")
         if rules == "us":
-            current = Z.us_current_offset(ts, z.daylight_offset)
-            local = Z.shift_hours(ts, current)
+            current = Z.offset_from_day_bounds(F.col(RULE_SECONDS), F.col(RULE_START_DAY), F.col(RULE_END_DAY),
+                                               z.daylight_offset)
+            local = Z.shift_hours(ts, F.col(f"{z.name}_current_offset"))
         elif rules == "iana":
-            local = Z.iana_local_time(ts, z.tz_name)
-            current = Z.whole_hour_difference(local, ts)
+            local_expr = Z.iana_local_time(ts, z.tz_name)
+            current = Z.whole_hour_difference(local_expr, ts)
+            local = local_expr
         else:
             raise ValueError(f"unknown rules {rules!r}; use 'us' or 'iana'")
-        cols += [nominal, current.alias(f"{z.name}_current_offset"), local.alias(f"{z.name}_datetime")]
-    return cols
+        offsets += [nominal, current.alias(f"{z.name}_current_offset")]
+        locals_.append((z, local.alias(f"{z.name}_datetime")))
+    return offsets, locals_
+
 
+def _zone_order(zones) -> list[str]:
+    return [f"{z.name}_{part}" for z in zones for part in ("timezone_offset", "current_offset", "datetime")]
 
-def with_local_times(df: DataFrame, col: str, rules: str = "us") -> DataFrame:
+
+def with_local_times(df: DataFrame, col: str, rules: str = "us", zones=None) -> DataFrame:
     """Add <zone>_timezone_offset, <zone>_current_offset and <zone>_datetime
     for the four US zones, by the warehouse rule (``us``) or the zone database."""
-    return df.select("*", *local_time_columns(F.col(col), rules))
+    zones = zones or Z.US_ZONES
+    ts = F.col(col)
+    base = with_rule_bounds(df, col) if rules == "us" else df
+    offsets, locals_ = local_time_columns(ts, rules, zones)
+    stage = base.select(*df.columns, *offsets)
+    out = stage.select("*", *[c for _, c in locals_])
+    return out.select(*df.columns, *_zone_order(zones))
 
 
 def with_utc_key(df: DataFrame, col: str, floor_to_minute: bool = True) -> DataFrame:
@@ -122,14 +163,12 @@ TIMEZONE_COLUMNS = ["utc_datetime", "utc_int", "utc_year", "minute"] + [
 def timezone_dimension(spark: SparkSession, start, end, rules: str = "us", num_partitions: int | None = None) -> DataFrame:
     """The 16-column minute-grain UTC to US local-time table."""
     spine = timestamp_spine(spark, start, end, "minute", num_partitions)
-    utc = F.col("utc_datetime")
-    return spine.select(
-        utc,
-        F.expr("_epoch_s div 10").alias("utc_int"),
-        "utc_year",
-        "minute",
-        *local_time_columns(utc, rules),
-    )
+    keyed = spine.select("utc_datetime", F.expr("_epoch_s div 10").alias("utc_int"), "utc_year", "minute", "_epoch_s")
+    if rules == "us":
+        keyed = with_rule_bounds(keyed, "utc_datetime", F.col("_epoch_s"))
+    offsets, locals_ = local_time_columns(F.col("utc_datetime"), rules)
+    stage = keyed.select("utc_datetime", "utc_int", "utc_year", "minute", *offsets)
+    return stage.select("*", *[c for _, c in locals_]).select(*TIMEZONE_COLUMNS)
 
 
 def convert_epoch_millis(df: DataFrame, cols: dict[str, str]) -> DataFrame:

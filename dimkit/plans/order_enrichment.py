@@ -327,6 +327,6 @@ FROM order_extract
 def with_eastern_local_time(df: DataFrame, col: str = "shipped_utc") -> DataFrame:
     """Add eastern_datetime by the warehouse rule (NULL before 1966)."""
     eastern = [z for z in US_ZONES if z.name == "eastern"]
-    cols = TZ.local_time_columns(F.col(col), "us", eastern)
-    return df.select("*", cols[2])
+    out = TZ.with_local_times(df, col, "us", eastern)
+    return out.drop("eastern_timezone_offset", "eastern_current_offset")
 

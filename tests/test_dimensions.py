@@ -12,7 +12,7 @@ from dimkit.operators import timezones as TZ
 from dimkit.plans import dimensions as DIM
 from dimkit.sources.tables import TableStore
 
-from conftest import assert_same_rows, compare_with_sql
+from conftest import compare_with_sql
 
 CASES = [
     (DIM.build_calendar_classic, DIM.BUILD_CALENDAR_CLASSIC_SQL),
@@ -127,7 +127,8 @@ def test_resumable_timezone_build(spark, tmp_path):
     done = []
     result = DIM.build_timezone_table_resumable(spark, start, end, store, after_piece=done.append)
     assert done == [2011, 2012, 2013]
-    assert_same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in full.collect()])
+    assert result.count() == full.count()
+    assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
     again = []
     rerun = DIM.build_timezone_table_resumable(spark, start, end, store, after_piece=again.append)
     assert again == [] and rerun.count() == full.count()

@@ -85,16 +85,21 @@ def update_changed(target: DataFrame, source: DataFrame, keys: Sequence[str], co
     return joined.select(*out)
 
 
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key is absent from the target, shaped like the target
+    (columns the source lacks are NULL)."""
+    fill = [F.col(c) if c in source.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
+            for c in target.columns]
+    return source.join(target.select(*keys), list(keys), "left_anti").select(*fill)
+
+
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
-    """Append source rows whose key is absent from the target; columns the
-    source lacks are NULL.  Existing rows are left alone."""
+    """Append source rows whose key is absent from the target; existing rows
+    are left alone."""
     keys = list(keys)
     if check:
         check_unique_keys(source, keys)
-    fill = [F.col(c) if c in source.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
-            for c in target.columns]
-    new_rows = source.join(target.select(*keys), keys, "left_anti").select(*fill)
-    return target.unionByName(new_rows)
+    return target.unionByName(missing_rows(target, source, keys))
 
 
 def extend_lookup(lookup: DataFrame, df: DataFrame, col: str, lookup_col: str | None = None) -> DataFrame:

@@ -162,12 +162,15 @@ class TableStore:
         writer.parquet(target)
         return target
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Append rows to the current version (creating the table if needed)."""
         path = self.current_path(name)
         if path is None:
-            return self.replace(name, df)
-        df.write.mode("append").parquet(path)
+            return self.replace(name, df, partition_by)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def count(self, name: str, schema: T.StructType) -> int:

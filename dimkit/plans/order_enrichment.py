@@ -330,3 +330,49 @@ def with_eastern_local_time(df: DataFrame, col: str = "shipped_utc") -> DataFram
     out = TZ.with_local_times(df, col, "us", eastern)
     return out.drop("eastern_timezone_offset", "eastern_current_offset")
 
+
+
+_IANA_ZONES_SQL = [("pacific", -7, "America/Los_Angeles"), ("mountain", -6, "America/Denver"),
+                   ("central", -5, "America/Chicago"), ("eastern", -4, "America/New_York")]
+
+
+def _iana_local_sql(ts: str, tz: str) -> str:
+    return f"timezone('{tz}', {ts} AT TIME ZONE 'UTC')"
+
+
+ORDER_LOCAL_TIMES_IANA_SQL = "SELECT record_id, " + ", ".join(
+    f"CAST({off} AS SMALLINT) AS {name}_timezone_offset, "
+    f"CAST(trunc((epoch({_iana_local_sql('shipped_utc', tz)}) - epoch(shipped_utc)) / 3600) AS SMALLINT) AS {name}_current_offset, "
+    f"{_iana_local_sql('shipped_utc', tz)} AS {name}_datetime"
+    for name, off, tz in _IANA_ZONES_SQL
+) + " FROM order_extract"
+
+
+def join_shipments_to_timezone_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Look up each shipment's Eastern local minute in the stored time-zone table.
+
+    The table is built and stored first; only its key and the two Eastern
+    columns are read back.  The fact side keeps every row (left join on the
+    tens-of-seconds key, unique in the table); AQE chooses the join strategy
+    from runtime sizes and splits a minute that holds a burst of shipments.
+    """
+    from dimkit.plans.dimensions import build_timezone_table
+
+    table = build_timezone_table(spark, tables_dir, store_root).select(
+        F.col("utc_int").alias("_key"), "eastern_datetime", "eastern_current_offset")
+    facts = TZ.with_utc_key(orders(spark, tables_dir, "record_id", "shipped_utc"), "shipped_utc")
+    joined = facts.join(table, facts["utc_int"] == table["_key"], "left")
+    return joined.select("record_id", "utc_int", "eastern_datetime", "eastern_current_offset")
+
+
+JOIN_SHIPMENTS_TO_TIMEZONE_TABLE_SQL = """
+WITH o AS (SELECT record_id, CAST(epoch(date_trunc('minute', shipped_utc)) AS BIGINT) // 10 AS utc_int,
+                  date_trunc('minute', shipped_utc) AS m FROM order_extract)
+SELECT record_id, utc_int,
+  CASE WHEN m >= TIMESTAMP '2010-01-01' AND m < TIMESTAMP '2029-01-01' THEN m + to_hours(off) END AS eastern_datetime,
+  CASE WHEN m >= TIMESTAMP '2010-01-01' AND m < TIMESTAMP '2029-01-01' THEN off END AS eastern_current_offset
+FROM (SELECT *, CAST(CASE WHEN m IS NULL THEN NULL
+        WHEN m >= CAST(make_date(year(m), 3, 8) + CAST((7 - isodow(make_date(year(m), 3, 8))) % 7 AS INTEGER) AS TIMESTAMP) + to_hours(7)
+         AND m < CAST(make_date(year(m), 11, 1) + CAST((7 - isodow(make_date(year(m), 11, 1))) % 7 AS INTEGER) AS TIMESTAMP) + to_hours(6)
+        THEN -4 ELSE -5 END AS SMALLINT) AS off FROM o)
+"""

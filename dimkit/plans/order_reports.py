@@ -272,3 +272,40 @@ def orders_by_eastern_local_hour(spark: SparkSession, tables_dir: str) -> DataFr
               .groupBy(hour.alias("hour"))
               .agg(F.count(F.lit(1)).alias("shipment_count"))
               .select("hour", period_of_day(F.col("hour")).alias("period_of_day"), "shipment_count"))
+
+
+_EASTERN_US_SQL = """
+  CASE WHEN year(shipped_utc) < 1966 OR shipped_utc IS NULL THEN NULL
+       WHEN shipped_utc >= CAST(make_date(year(shipped_utc), 3, 8)
+              + CAST((7 - isodow(make_date(year(shipped_utc), 3, 8))) % 7 AS INTEGER)
+              + CASE WHEN year(shipped_utc) < 2007 THEN 21 ELSE 0 END AS TIMESTAMP) + to_hours(7)
+        AND shipped_utc < CAST(make_date(year(shipped_utc), 11, 1)
+              + CAST((7 - isodow(make_date(year(shipped_utc), 11, 1))) % 7 AS INTEGER)
+              - CASE WHEN year(shipped_utc) < 2007 THEN 7 ELSE 0 END AS TIMESTAMP) + to_hours(6)
+       THEN shipped_utc - to_hours(4) ELSE shipped_utc - to_hours(5) END"""
+
+_EASTERN_END_SQL = """CAST(make_date(year(shipped_utc), 11, 1)
+              + CAST((7 - isodow(make_date(year(shipped_utc), 11, 1))) % 7 AS INTEGER)
+              - CASE WHEN year(shipped_utc) < 2007 THEN 7 ELSE 0 END AS TIMESTAMP) + to_hours(6)"""
+
+AMBIGUOUS_EASTERN_SHIPMENTS_SQL = f"""
+SELECT DISTINCT record_id, shipped_utc, {_EASTERN_US_SQL} AS eastern_datetime
+FROM order_extract
+WHERE year(shipped_utc) >= 1966 AND shipped_utc >= {_EASTERN_END_SQL}
+  AND shipped_utc < {_EASTERN_END_SQL} + INTERVAL 1 HOUR
+"""
+
+DST_RULE_DISCREPANCIES_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT record_id, shipped_utc, {_EASTERN_US_SQL} AS us_eastern_datetime,
+         timezone('America/New_York', shipped_utc AT TIME ZONE 'UTC') AS iana_eastern_datetime
+  FROM order_extract WHERE year(shipped_utc) >= 1966)
+WHERE us_eastern_datetime <> iana_eastern_datetime
+"""
+
+ORDERS_BY_EASTERN_LOCAL_HOUR_SQL = f"""
+SELECT CAST(hour(e) AS INTEGER) AS hour, CASE WHEN hour(e) < 12 THEN 'AM' ELSE 'PM' END AS period_of_day,
+       count(DISTINCT record_id) AS shipment_count
+FROM (SELECT record_id, {_EASTERN_US_SQL} AS e FROM order_extract) WHERE e IS NOT NULL
+GROUP BY 1, 2
+"""

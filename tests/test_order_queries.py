@@ -25,6 +25,11 @@ CASES = [
     (OE.order_zone_offsets, OE.ORDER_ZONE_OFFSETS_SQL),
     (OE.order_local_times_us, OE.ORDER_LOCAL_TIMES_US_SQL),
     (OE.order_time_of_day, OE.ORDER_TIME_OF_DAY_SQL),
+    (OE.order_local_times_iana, OE.ORDER_LOCAL_TIMES_IANA_SQL),
+    (OE.join_shipments_to_timezone_table, OE.JOIN_SHIPMENTS_TO_TIMEZONE_TABLE_SQL),
+    (OR.ambiguous_eastern_shipments, OR.AMBIGUOUS_EASTERN_SHIPMENTS_SQL),
+    (OR.dst_rule_discrepancies, OR.DST_RULE_DISCREPANCIES_SQL),
+    (OR.orders_by_eastern_local_hour, OR.ORDERS_BY_EASTERN_LOCAL_HOUR_SQL),
     (OR.latest_order_versions, OR.LATEST_ORDER_VERSIONS_SQL),
     (OR.late_arriving_orders, OR.LATE_ARRIVING_ORDERS_SQL),
     (OR.orders_unregistered_source_systems, OR.ORDERS_UNREGISTERED_SOURCE_SYSTEMS_SQL),

@@ -110,7 +110,9 @@ def test_watermark_drops_late_rows(spark, tmp_path):
     base = dt.datetime(2024, 6, 1, 16, 0)  # 12:00 Eastern daylight time
     land("order_extract_1.parquet", [(1, base), (2, base + dt.timedelta(minutes=10)), (1, base)])
     land("order_extract_2.parquet", [(3, base + dt.timedelta(hours=5))])
-    land("order_extract_3.parquet", [(4, base + dt.timedelta(minutes=20)), (5, base + dt.timedelta(hours=9))])
+    land("order_extract_3.parquet", [(5, base + dt.timedelta(hours=9))])
+    # late rows are judged against the watermark of the batch before, so this one is past it
+    land("order_extract_4.parquet", [(4, base + dt.timedelta(minutes=20))])
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     q = hourly_watermark.count_shipments_continuously(spark, str(landing), out, ck, lateness="1 hour")
     q.awaitTermination()

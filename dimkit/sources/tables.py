@@ -110,6 +110,25 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list[str] | None = None,
+                partition_by: list[str] | None = None) -> int:
+    """Write ``df`` as Parquet (full refresh or append) and return the rows written.
+
+    ``sort_by`` orders rows within each output file by the key, which keeps
+    Parquet min/max statistics tight for range lookups without a global sort.
+    The count is read back from the written files' metadata.
+    """
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    writer = out.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    before = 0
+    if mode == "append" and path_exists(df.sparkSession, path):
+        before = df.sparkSession.read.schema(df.schema).parquet(path).count()
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count() - before
+
+
 # --- versioned job state -------------------------------------------------------------
 
 class TableStore:

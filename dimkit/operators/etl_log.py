@@ -46,6 +46,35 @@ def attach_batch_asof(errors: DataFrame, batches: DataFrame, ts_col: str = "ts",
     return attach_asof(errors, ts_col, with_batch_start(batches), "batch_start", "batch_id", name)
 
 
+def attach_batch(errors: DataFrame, batches: DataFrame, ts_col: str | None = None, has_batch: bool = True,
+                 name: str = "batch_id") -> DataFrame:
+    """Stamp errors with a batch: NULL when ``has_batch`` is false, the single
+    latest batch when ``ts_col`` is None, else the batch running at ``ts_col``."""
+    if not has_batch:
+        return errors.withColumn(name, F.lit(None).cast("string"))
+    if ts_col is None:
+        return attach_latest_batch(errors, batches, name)
+    return attach_batch_asof(errors, batches, ts_col, name)
+
+
+def rotate_log(batches: DataFrame, log: DataFrame, history: DataFrame, batch_id: str, now) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(batches, live log, history) after starting a batch: the batch row is
+    added once, live rows whose log_id is not archived yet move to the history
+    with their ids unchanged, and the live log is empty."""
+    spark = batches.sparkSession
+    row = spark.createDataFrame([(batch_id, now.date(), now.strftime("%H:%M:%S.%f"))], batches.schema)
+    new_batches = batches.unionByName(row.join(batches.select("batch_id"), "batch_id", "left_anti"))
+    new_history = history.unionByName(log.select(*history.columns).join(history.select("log_id"), "log_id", "left_anti"))
+    return new_batches, log.limit(0), new_history
+
+
+def append_log(log: DataFrame, history: DataFrame, records: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """The live log with ``records`` appended under ids that continue after the
+    highest id in the log and its history."""
+    numbered = assign_log_ids(records, order_by, highest_log_id(log, history))
+    return log.unionByName(numbered.select(*log.columns))
+
+
 def format_errors(errors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shape captured errors into log columns (without ``log_id`` and ``batch_id``)."""
     ts = F.col("ts")

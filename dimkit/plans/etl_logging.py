@@ -38,15 +38,15 @@ STATE_TABLES = ["etl_batch", "etl_log", "etl_log_history"]
 
 def begin_batch(store: TableStore, batch_id: str, now: _dt.datetime) -> None:
     """Register a batch, archive every live log row not yet archived, then
-    empty the live log.  Safe to rerun after a stop at any point."""
+    empty the live log.  Each write is idempotent, so a rerun after a stop at
+    any point (even between archiving and emptying) ends in the same state."""
     spark = store.spark
-    batch = spark.createDataFrame(
-        [(batch_id, now.date(), now.strftime("%H:%M:%S.%f"))], ETL_BATCH)
-    known = store.read("etl_batch", ETL_BATCH).select("batch_id")
-    store.append("etl_batch", batch.join(known, "batch_id", "left_anti"))
+    batches = store.read("etl_batch", ETL_BATCH)
     live = store.read("etl_log", ETL_LOG)
-    archived = store.read("etl_log_history", ETL_LOG).select("log_id")
-    store.append("etl_log_history", live.join(archived, "log_id", "left_anti"))
+    history = store.read("etl_log_history", ETL_LOG)
+    new_batches, _, new_history = L.rotate_log(batches, live, history, batch_id, now)
+    store.append("etl_batch", new_batches.join(batches.select("batch_id"), "batch_id", "left_anti"))
+    store.append("etl_log_history", new_history.join(history.select("log_id"), "log_id", "left_anti"))
     store.replace("etl_log", spark.createDataFrame([], LIVE_LOG))
 
 

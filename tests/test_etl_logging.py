@@ -88,3 +88,21 @@ def test_asof_ties_and_before_first(spark):
          (4, dt.datetime(2024, 1, 5)), (5, dt.datetime(2025, 6, 1)), (6, None)], "error_id long, ts timestamp_ntz")
     got = {r.error_id: r.batch_id for r in L.attach_batch_asof(errors, batches).collect()}
     assert got == {1: None, 2: "b", 3: "b", 4: "c", 5: "c", 6: None}
+
+
+def test_dataframe_rotation_and_append(spark):
+    # log rows made up for this test
+    batches = spark.createDataFrame([("b-0", dt.date(2024, 1, 1), "00:00:00.000000")], ETL_BATCH)
+    log = spark.createDataFrame([(3, "b-0", 16, "s", None, "m", dt.date(2024, 1, 2), "01:00:00.000000")], ETL_LOG)
+    history = spark.createDataFrame([(1, None, 0, "s", None, None, dt.date(2024, 1, 1), "01:00:00.000000"),
+                                     (2, None, 0, "s", None, None, dt.date(2024, 1, 1), "02:00:00.000000")], ETL_LOG)
+    b, lv, h = L.rotate_log(batches, log, history, "b-1", dt.datetime(2024, 1, 3))
+    assert sorted(r.batch_id for r in b.collect()) == ["b-0", "b-1"]
+    assert lv.count() == 0 and sorted(r.log_id for r in h.collect()) == [1, 2, 3]
+    b2, _, h2 = L.rotate_log(b, log, h, "b-1", dt.datetime(2024, 1, 3))
+    assert b2.count() == 2 and h2.count() == 3
+    errors = _error(spark, [(7, dt.datetime(2024, 1, 4), "s", None, 16, 1, 1, None, 1, "x")])
+    records = L.attach_batch(L.format_errors(errors, keep=["error_id", "ts"]), b2, "ts")
+    appended = L.append_log(lv, h2, records, ["ts", "error_id"])
+    assert [(r.log_id, r.batch_id) for r in appended.collect()] == [(4, "b-1")]
+    assert L.attach_batch(errors, b2, None, has_batch=False).first().batch_id is None

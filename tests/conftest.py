@@ -59,6 +59,19 @@ def duck(tables_dir):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """The smallest tables, for restart tests that write one folder per landing date."""
+    return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_duck(small_dir):
+    con = duck_for(small_dir)
+    yield con
+    con.close()
+
+
 def _norm(value):
     if isinstance(value, float) and math.isnan(value):
         return ("nan",)

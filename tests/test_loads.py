@@ -54,9 +54,9 @@ def test_merge_is_idempotent(spark, tables_dir, tmp_path):
     assert once == twice
 
 
-def test_ingest_rerun_writes_nothing_twice(spark, tables_dir, tmp_path):
+def test_ingest_rerun_writes_nothing_twice(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
-    landed = read_table(spark, tables_dir, "order_extract")
+    landed = read_table(spark, small_dir, "order_extract")
     first, _ = OL.ingest(landed, store)
     n = first.count()
     again, _ = OL.ingest(landed, store)

@@ -31,12 +31,13 @@ def _land_in_pieces(duck, table: str, folder: str, pieces: int, key: str, revers
     return paths
 
 
-def test_order_landing_stream(spark, duck, tables_dir):
-    compare_with_sql(landing_stream.stream_order_extract_dedupe(spark, tables_dir), duck,
+def test_order_landing_stream(spark, small_duck, small_dir):
+    compare_with_sql(landing_stream.stream_order_extract_dedupe(spark, small_dir), small_duck,
                      landing_stream.STREAM_ORDER_EXTRACT_DEDUPE_SQL)
 
 
-def test_order_landing_stream_restarts_and_redeliveries(spark, duck, tmp_path):
+def test_order_landing_stream_restarts_and_redeliveries(spark, small_duck, tmp_path):
+    duck = small_duck
     landing = str(tmp_path / "landing")
     _land_in_pieces(duck, "order_extract", landing, 3, "record_id")
     store = TableStore(spark, str(tmp_path / "wh"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,31 @@ def with_business_days(df: DataFrame, col: str, holidays: DataFrame | None = Non
     )
 
 
+def with_business_days_between(df: DataFrame, start_col: str, end_col: str, holidays: DataFrame | None = None,
+                               name: str = "business_days") -> DataFrame:
+    """Add the number of business days d with start < d <= end (negated when
+    end is before start); NULL when either date is NULL.
+
+    A cumulative business-day count over a calendar spine turns every count
+    into the difference of two lookups, so the cost per row is two equi-join
+    probes whatever the distance.  The spine spans the dates in use, one row
+    per day: its size is bounded by that span, not by the row count, and the
+    single ordered window over it stays small.
+    """
+    spark = df.sparkSession
+    bounds = df.agg(F.least(F.min(start_col), F.min(end_col)).alias("lo"),
+                    F.greatest(F.max(start_col), F.max(end_col)).alias("hi")).first()
+    if bounds["lo"] is None:
+        return df.withColumn(name, F.lit(None).cast("int"))
+    spine = with_business_days(date_spine(spark, bounds["lo"], bounds["hi"], inclusive=True, col="_d"), "_d", holidays)
+    cumulative = spine.select("_d", F.sum(F.col("is_business_day").cast("int")).over(Window.orderBy("_d")).alias("_cum"))
+    a = cumulative.select(F.col("_d").alias("_start_d"), F.col("_cum").alias("_start_cum"))
+    b = cumulative.select(F.col("_d").alias("_end_d"), F.col("_cum").alias("_end_cum"))
+    joined = (df.join(a, F.col(start_col) == F.col("_start_d"), "left")
+                .join(b, F.col(end_col) == F.col("_end_d"), "left"))
+    return joined.select(*df.columns, (F.col("_end_cum") - F.col("_start_cum")).cast("int").alias(name))
+
+
 def with_unknown_member(dim: DataFrame, key: str = "full_date", value: DateLike = "1900-01-01") -> DataFrame:
     """Append one placeholder row: ``value`` for the key, 0 for numbers, '' for
     strings and false for flags, so facts with unknown keys still join."""

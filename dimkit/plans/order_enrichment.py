@@ -8,7 +8,7 @@ results in DuckDB SQL, written independently, for the test-suite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions import dates as D
@@ -183,29 +183,12 @@ FROM order_extract
 
 
 def business_days_to_due(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Business days from each order's business date to its promised due date.
-
-    A cumulative business-day count over a calendar spine turns each count
-    into a difference of two lookups.  The spine spans the dates in use (one
-    row per day, so its size is bounded by that span, not by the order count)
-    and is joined twice on equality.
-    """
+    """Business days from each order's business date to its promised due date
+    (a real yyyy-MM-dd date; anything else gives NULL)."""
     df = orders(spark, tables_dir, "record_id", "order_date", "due_date_text")
     df = df.select("record_id", "order_date", D.strict_iso_date(F.col("due_date_text")).alias("due_date"))
-    bounds = df.agg(F.least(F.min("order_date"), F.min("due_date")).alias("lo"),
-                    F.greatest(F.max("order_date"), F.max("due_date")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.select("record_id", F.lit(None).cast("int").alias("business_days"))
-    spine = C.date_spine(spark, bounds["lo"], bounds["hi"], inclusive=True, col="d")
-    flags = C.with_business_days(spine, "d", holidays(spark, tables_dir))
-    # the spine has one row per day of the span; a single ordered window over it is cheap
-    cumulative = flags.select(
-        "d", F.sum(F.col("is_business_day").cast("int")).over(Window.orderBy("d")).alias("cum"))
-    a = cumulative.select(F.col("d").alias("_od"), F.col("cum").alias("_ocum"))
-    b = cumulative.select(F.col("d").alias("_dd"), F.col("cum").alias("_dcum"))
-    joined = (df.join(a, F.col("order_date") == F.col("_od"), "left")
-                .join(b, F.col("due_date") == F.col("_dd"), "left"))
-    return joined.select("record_id", (F.col("_dcum") - F.col("_ocum")).cast("int").alias("business_days"))
+    counted = C.with_business_days_between(df, "order_date", "due_date", holidays(spark, tables_dir))
+    return counted.select("record_id", "business_days")
 
 
 BUSINESS_DAYS_TO_DUE_SQL = """
@@ -376,3 +359,37 @@ FROM (SELECT *, CAST(CASE WHEN m IS NULL THEN NULL
          AND m < CAST(make_date(year(m), 11, 1) + CAST((7 - isodow(make_date(year(m), 11, 1))) % 7 AS INTEGER) AS TIMESTAMP) + to_hours(6)
         THEN -4 ELSE -5 END AS SMALLINT) AS off FROM o)
 """
+
+
+def business_days_to_ship(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business days from each order's business date to the Eastern local date
+    it shipped, by the warehouse's daylight rule; NULL without a shipment, a
+    business date, or an Eastern time (before 1966)."""
+    df = with_eastern_local_time(orders(spark, tables_dir, "record_id", "order_date", "shipped_utc"))
+    dated = df.select("record_id", "order_date", F.to_date("eastern_datetime").alias("ship_date"))
+    counted = C.with_business_days_between(dated, "order_date", "ship_date", holidays(spark, tables_dir))
+    return counted.select("record_id", "business_days")
+
+
+BUSINESS_DAYS_TO_SHIP_SQL = """
+WITH o AS (
+  SELECT record_id, order_date,
+    CAST(CASE WHEN year(shipped_utc) < 1966 OR shipped_utc IS NULL THEN NULL
+       WHEN shipped_utc >= CAST(make_date(year(shipped_utc), 3, 8)
+              + CAST((7 - isodow(make_date(year(shipped_utc), 3, 8))) % 7 AS INTEGER)
+              + CASE WHEN year(shipped_utc) < 2007 THEN 21 ELSE 0 END AS TIMESTAMP) + to_hours(7)
+        AND shipped_utc < CAST(make_date(year(shipped_utc), 11, 1)
+              + CAST((7 - isodow(make_date(year(shipped_utc), 11, 1))) % 7 AS INTEGER)
+              - CASE WHEN year(shipped_utc) < 2007 THEN 7 ELSE 0 END AS TIMESTAMP) + to_hours(6)
+       THEN shipped_utc - to_hours(4) ELSE shipped_utc - to_hours(5) END AS DATE) AS ship
+  FROM order_extract
+), h AS (SELECT DISTINCT CAST(observed_date AS DATE) AS d FROM holiday)
+SELECT record_id,
+  CAST(CASE WHEN order_date IS NULL OR ship IS NULL THEN NULL
+       WHEN ship >= order_date THEN
+         (SELECT count(*) FROM range(order_date + 1, ship + 1, INTERVAL 1 DAY) r(x)
+          WHERE isodow(x) <= 5 AND CAST(x AS DATE) NOT IN (SELECT d FROM h))
+       ELSE -(SELECT count(*) FROM range(ship + 1, order_date + 1, INTERVAL 1 DAY) r(x)
+          WHERE isodow(x) <= 5 AND CAST(x AS DATE) NOT IN (SELECT d FROM h)) END AS INTEGER) AS business_days
+FROM o
+"""

@@ -107,6 +107,32 @@ FROM r
 """
 
 
+def validation_errors_by_source_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken load rules per source system, landing date and rule, to spot a
+    failing extract early.  Counts are per distinct landed record; the hot
+    source system is pre-aggregated map-side before the shuffle."""
+    distinct = read_table(spark, tables_dir, "order_extract").dropDuplicates(["record_id"])
+    errors, _passing = L.capture_errors(distinct, order_rules(), ["record_id", "source_system_id"],
+                                        F.col("extracted_at"), VALIDATION_SCRIPT)
+    return errors.groupBy("source_system_id", F.to_date("ts").alias("landing_date"), "rule").agg(
+        F.count(F.lit(1)).alias("error_count"))
+
+
+VALIDATION_ERRORS_BY_SOURCE_SYSTEM_SQL = """
+WITH o AS (SELECT DISTINCT record_id, source_system_id, account_code, order_ms, amount, due_date_text, extracted_at
+           FROM order_extract),
+r AS (
+  SELECT source_system_id, extracted_at, 'account_code_missing' AS rule FROM o WHERE account_code IS NULL
+  UNION ALL SELECT source_system_id, extracted_at, 'order_ms_missing' FROM o WHERE order_ms IS NULL
+  UNION ALL SELECT source_system_id, extracted_at, 'amount_missing' FROM o WHERE amount IS NULL
+  UNION ALL SELECT source_system_id, extracted_at, 'due_date_invalid' FROM o
+     WHERE due_date_text IS NOT NULL AND NOT (regexp_full_match(due_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                              AND try_strptime(due_date_text, '%Y-%m-%d') IS NOT NULL))
+SELECT source_system_id, CAST(extracted_at AS DATE) AS landing_date, rule, count(*) AS error_count
+FROM r GROUP BY 1, 2, 3
+"""
+
+
 def _validation_log_rows(errors: DataFrame, batch_id: str) -> DataFrame:
     """Log-shaped rows for validation errors; custom_message names the record."""
     shaped = errors.select(

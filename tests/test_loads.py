@@ -26,6 +26,7 @@ CASES = [
     (A.insert_missing_accounts, A.INSERT_MISSING_ACCOUNTS_SQL),
     (OL.ingest_order_extract, OL.INGEST_ORDER_EXTRACT_SQL),
     (OL.capture_order_validation_errors, OL.CAPTURE_ORDER_VALIDATION_ERRORS_SQL),
+    (OL.validation_errors_by_source_system, OL.VALIDATION_ERRORS_BY_SOURCE_SYSTEM_SQL),
     (OL.load_order_extract, OL.LOAD_ORDER_EXTRACT_SQL),
 ]
 

@@ -26,6 +26,7 @@ CASES = [
     (OE.order_local_times_us, OE.ORDER_LOCAL_TIMES_US_SQL),
     (OE.order_time_of_day, OE.ORDER_TIME_OF_DAY_SQL),
     (OE.order_local_times_iana, OE.ORDER_LOCAL_TIMES_IANA_SQL),
+    (OE.business_days_to_ship, OE.BUSINESS_DAYS_TO_SHIP_SQL),
     (OE.join_shipments_to_timezone_table, OE.JOIN_SHIPMENTS_TO_TIMEZONE_TABLE_SQL),
     (OR.ambiguous_eastern_shipments, OR.AMBIGUOUS_EASTERN_SHIPMENTS_SQL),
     (OR.dst_rule_discrepancies, OR.DST_RULE_DISCREPANCIES_SQL),

@@ -27,10 +27,6 @@ DAY_ABBREVS_EXTENDED = ["Sun", "Mon", "Tues", "Wed", "Thur", "Fri", "Sat"]
 MONTH_ABBREVS_EXTENDED = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sept", "Oct", "Nov", "Dec"]
 
 
-def as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def date_lit(value: _dt.date | str) -> Column:
     """A DATE literal that does not pass through the session time zone."""
     text = value.isoformat() if isinstance(value, _dt.date) else str(value)

@@ -192,9 +192,6 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def count(self, name: str, schema: T.StructType) -> int:
-        return self.read(name, schema).count()
-
 
 def seed_store(spark: SparkSession, tables_dir: str, store: TableStore, names: list[str]) -> None:
     """Copy landed tables into ``store`` as the starting state of a job."""

@@ -334,15 +334,18 @@ ORDER_LOCAL_TIMES_IANA_SQL = "SELECT record_id, " + ", ".join(
 def join_shipments_to_timezone_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Look up each shipment's Eastern local minute in the stored time-zone table.
 
-    The table is built and stored first; only its key and the two Eastern
-    columns are read back.  The fact side keeps every row (left join on the
-    tens-of-seconds key, unique in the table); AQE chooses the join strategy
-    from runtime sizes and splits a minute that holds a burst of shipments.
+    A table already stored under ``store_root`` is reused; otherwise it is
+    built and stored first.  Only its key and the two Eastern columns are read
+    (column pruning at the scan).  The fact side keeps every row (left join on
+    the tens-of-seconds key, unique in the table); AQE chooses the join
+    strategy from runtime sizes and splits a minute holding a burst of shipments.
     """
+    from dimkit.plans.common import job_store
     from dimkit.plans.dimensions import build_timezone_table
 
-    table = build_timezone_table(spark, tables_dir, store_root).select(
-        F.col("utc_int").alias("_key"), "eastern_datetime", "eastern_current_offset")
+    store = job_store(spark, "timezone", store_root)
+    stored = store.read("timezone") if store.exists("timezone") else build_timezone_table(spark, tables_dir, store.root)
+    table = stored.select(F.col("utc_int").alias("_key"), "eastern_datetime", "eastern_current_offset")
     facts = TZ.with_utc_key(orders(spark, tables_dir, "record_id", "shipped_utc"), "shipped_utc")
     joined = facts.join(table, facts["utc_int"] == table["_key"], "left")
     return joined.select("record_id", "utc_int", "eastern_datetime", "eastern_current_offset")

@@ -44,3 +44,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, tables_dir, job, sql):
     compare_with_sql(job(spark, tables_dir), duck, sql)
+
+
+def test_timezone_lookup_reuses_a_stored_table(spark, tables_dir, tmp_path):
+    from dimkit.plans import dimensions as DIM
+    from dimkit.sources.tables import TableStore
+
+    root = str(tmp_path / "wh")
+    DIM.build_timezone_table(spark, tables_dir, root)
+    before = TableStore(spark, root).current_path("timezone")
+    first = OE.join_shipments_to_timezone_table(spark, tables_dir, root)
+    assert TableStore(spark, root).current_path("timezone") == before
+    assert first.count() == spark.read.parquet(f"{tables_dir}/order_extract.parquet").count()

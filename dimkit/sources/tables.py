@@ -137,6 +137,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -179,8 +180,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._written.setdefault(name, []).append(target)
         return target
 
+    def prune_own_versions(self, name: str, keep: int = 2) -> list[str]:
+        """Delete versions of ``name`` that this store wrote earlier in this run,
+        keeping the newest ``keep`` of them (the current one and the one before,
+        which a reader may still be scanning).  Versions written by anyone else
+        are never touched.  Returns the deleted folders."""
+        own = self._written.get(name, [])
+        current = self.current_path(name)
+        doomed = [v for v in own[:-keep] if v != current] if keep > 0 else []
+        for folder in doomed:
+            fs, hpath = _fs_and_path(self.spark, folder)
+            fs.delete(hpath, True)
+        self._written[name] = [v for v in own if v not in doomed]
+        return doomed
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Append rows to the current version (creating the table if needed)."""
         path = self.current_path(name)

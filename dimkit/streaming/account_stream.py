@@ -5,7 +5,8 @@ change it last applied.  A micro-batch's winning change replaces the stored
 row only when it is later than that, so changes can arrive in any order and a
 late, older change never overwrites a newer one; replaying a micro-batch
 changes nothing.  Each micro-batch writes a new version of the master, so a
-stop mid-write leaves the previous version current.
+stop mid-write leaves the previous version current; versions this run wrote
+before the previous one are removed as it goes.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def upsert_accounts_continuously(spark: SparkSession, landing_dir: str, store: T
     def step(batch: DataFrame, _epoch: int) -> None:
         current = store.read("account_master", STORED_MASTER)
         store.replace("account_master", apply_changes(current, batch))
+        store.prune_own_versions("account_master")
 
     run_to_end(landed_stream(spark, landing_dir, "account_update"), step, checkpoint)
 

@@ -77,3 +77,16 @@ def test_logged_load_reruns_without_duplicates(spark, tables_dir, tmp_path):
     both = store.read("etl_log", ETL_LOG).unionByName(store.read("etl_log_history", ETL_LOG))
     mine = both.where(both.batch_id == OL.RUN_BATCH_ID)
     assert mine.count() == logged and mine.select("log_id").distinct().count() == logged
+
+
+def test_store_prunes_only_its_own_old_versions(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    other = TableStore(spark, root)
+    other.replace("t", spark.range(1))
+    store = TableStore(spark, root)
+    written = [store.replace("t", spark.range(n)) for n in (2, 3, 4, 5)]
+    removed = store.prune_own_versions("t")
+    assert removed == written[:2]
+    assert store.read("t").count() == 5
+    assert other.current_path("t") == written[-1]
+    assert spark.read.parquet(f"{root}/t/v00000001").count() == 1

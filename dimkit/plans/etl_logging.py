@@ -50,19 +50,22 @@ def begin_batch(store: TableStore, batch_id: str, now: _dt.datetime) -> None:
     store.replace("etl_log", spark.createDataFrame([], LIVE_LOG))
 
 
-def log_errors(store: TableStore, errors: DataFrame) -> DataFrame:
+def log_errors(store: TableStore, errors: DataFrame, batches: DataFrame | None = None,
+               history: DataFrame | None = None) -> DataFrame:
     """Append one live-log row per error not logged yet and return those rows.
 
     Each distinct error_id is stamped with the batch running at its ``ts``,
     formatted, and numbered after the highest log_id in the live log and the
-    history, in (ts, error_id) order.
+    history, in (ts, error_id) order.  Only the live log is written; the batch
+    table and the history are read from the store unless given.
     """
     distinct = errors.dropDuplicates(["error_id"])
     live = store.read("etl_log", LIVE_LOG)
-    history = store.read("etl_log_history", ETL_LOG)
+    history = history if history is not None else store.read("etl_log_history", ETL_LOG)
+    batches = batches if batches is not None else store.read("etl_batch", ETL_BATCH)
     logged = live.select("error_id").where(F.col("error_id").isNotNull())
     fresh = distinct.join(logged, "error_id", "left_anti")
-    stamped = L.attach_batch_asof(fresh, store.read("etl_batch", ETL_BATCH))
+    stamped = L.attach_batch_asof(fresh, batches)
     shaped = L.format_errors(stamped, keep=["error_id", "ts", "batch_id"])
     numbered = L.assign_log_ids(shaped, ["ts", "error_id"], L.highest_log_id(live, history))
     rows = numbered.select(*L.LOG_COLUMNS, "error_id")
@@ -93,9 +96,15 @@ SELECT * FROM etl_log WHERE log_id NOT IN (SELECT log_id FROM etl_log_history)
 
 
 def log_error_events(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Log captured error events to the live log and return the appended rows."""
-    store = _run_store(spark, tables_dir, store_root, "etl")
-    return log_errors(store, read_table(spark, tables_dir, "error_event"))
+    """Log captured error events to the live log and return the appended rows.
+
+    Only the live log is copied into the job's store, since it is the one
+    table written; batches and history are read where they landed.
+    """
+    store = job_store(spark, "etl", store_root)
+    seed_store(spark, tables_dir, store, ["etl_log"])
+    return log_errors(store, read_table(spark, tables_dir, "error_event"),
+                      read_table(spark, tables_dir, "etl_batch"), read_table(spark, tables_dir, "etl_log_history"))
 
 
 _BATCH_STARTS_SQL = """

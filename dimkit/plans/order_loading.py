@@ -4,8 +4,8 @@
   disagrees), quarantines rows missing a required column, drops repeated
   landings and appends to a staging table partitioned by landing date.  The
   append is an anti join on (landing_date, record_id): a repeated landing has
-  the same extracted_at, so dynamic partition pruning limits the check to the
-  landing dates being loaded, and a rerun writes nothing twice.
+  the same extracted_at, so only the staged partitions of the landing dates
+  being loaded are read, and a rerun writes nothing twice.
 * Validation splits rows into passing rows and one error row per broken rule.
 * The logged load starts a batch, logs failures and upserts passing rows.
 """
@@ -38,6 +38,16 @@ def split_required(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(complete), df.where(~complete)
 
 
+def partition_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a date-valued partition column of ``df``.
+
+    The list is bounded by the calendar span of the data (one value per day or
+    month), and filtering the stored side on it prunes partitions at planning
+    time; Spark's dynamic pruning does not apply to the anti join itself.
+    """
+    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
+
+
 def ingest(landed: DataFrame, store: TableStore, table: str = "order_staging") -> tuple[DataFrame, DataFrame]:
     """Append new distinct landings to the staging table.
 
@@ -47,6 +57,7 @@ def ingest(landed: DataFrame, store: TableStore, table: str = "order_staging") -
     good, quarantine = split_required(landed)
     fresh = good.dropDuplicates(["record_id"]).withColumn(STAGING_PARTITION, F.to_date("extracted_at"))
     staged = store.read(table, T.StructType(ORDER_EXTRACT.fields + [T.StructField(STAGING_PARTITION, T.DateType())]))
+    staged = staged.where(F.col(STAGING_PARTITION).isin(partition_values(fresh, STAGING_PARTITION)))
     new_rows = fresh.join(staged.select(STAGING_PARTITION, "record_id"), [STAGING_PARTITION, "record_id"], "left_anti")
     new_rows = new_rows.checkpoint(eager=True)  # the appended set, fixed before the table changes
     # cluster rows by landing date for few files per partition; AQE still splits a hot date

@@ -9,6 +9,7 @@ from dimkit.functions import dates as D
 from dimkit.operators import calendar as C
 from dimkit.plans.common import job_store
 from dimkit.plans.order_enrichment import with_eastern_local_time
+from dimkit.plans.order_loading import partition_values
 from dimkit.sources.tables import TableStore, read_table
 from dimkit.streaming.common import landed_stream, run_to_end
 
@@ -31,14 +32,14 @@ def enrich_orders_continuously(spark: SparkSession, landing_dir: str, holidays:
 
     The holiday list is a static side of every micro-batch.  The anti join
     on (landing_month, record_id) makes replays and repeated deliveries add
-    nothing (a redelivery carries the same extracted_at), and partition pruning
-    keeps it to the landing months present in the batch.
+    nothing (a redelivery carries the same extracted_at), and only the stored
+    partitions of the landing months present in the batch are read.
     """
     def step(batch: DataFrame, _epoch: int) -> None:
         fresh = batch.dropDuplicates(["record_id"])
-        done = store.read(OUTPUT) if store.exists(OUTPUT) else None
         enriched = enrich_orders(fresh, holidays)
-        if done is not None:
+        if store.exists(OUTPUT):
+            done = store.read(OUTPUT).where(F.col(PARTITION).isin(partition_values(enriched, PARTITION)))
             enriched = enriched.join(done.select(PARTITION, "record_id"), [PARTITION, "record_id"], "left_anti")
         store.append(OUTPUT, enriched.hint("rebalance", PARTITION), partition_by=[PARTITION])
 

@@ -309,3 +309,35 @@ SELECT CAST(hour(e) AS INTEGER) AS hour, CASE WHEN hour(e) < 12 THEN 'AM' ELSE '
 FROM (SELECT record_id, {_EASTERN_US_SQL} AS e FROM order_extract) WHERE e IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def fiscal_week_revenue_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per fiscal year and US fiscal week beside the same week of the
+    prior fiscal year (NULL when that week had no orders).
+
+    Orders are reduced to one row per fiscal week before the self-join, so the
+    join pairs at most 54 rows per fiscal year whatever the order volume.
+    """
+    latest = latest_orders(orders(spark, tables_dir, "source_system_id", "source_key", "record_id",
+                                  "modified_ms", "order_date", "amount"), ["order_date", "amount"])
+    kept = latest.where(F.col("order_date").isNotNull() & F.col("amount").isNotNull())
+    f = D.fiscal_date_by_months(F.col("order_date"), 4)
+    weekly = kept.groupBy(F.year(f).alias("fiscal_year"), D.us_week_of_year(f).alias("fiscal_week_of_year")).agg(
+        F.sum("amount").alias("revenue"))
+    prior = weekly.select((F.col("fiscal_year") + 1).alias("fiscal_year"), "fiscal_week_of_year",
+                          F.col("revenue").alias("prior_year_revenue"))
+    return weekly.join(prior, ["fiscal_year", "fiscal_week_of_year"], "left").select(
+        "fiscal_year", "fiscal_week_of_year", "revenue", "prior_year_revenue")
+
+
+FISCAL_WEEK_REVENUE_PRIOR_YEAR_SQL = f"""
+WITH {_LATEST_SQL},
+w AS (SELECT CAST(year(order_date + INTERVAL 4 MONTH) AS INTEGER) AS fy,
+             CAST(CAST(strftime(CAST(order_date + INTERVAL 4 MONTH AS DATE), '%U') AS INTEGER)
+                  + CASE WHEN dayofweek(date_trunc('year', CAST(order_date + INTERVAL 4 MONTH AS DATE))) = 0 THEN 0 ELSE 1 END
+                  AS INTEGER) AS fw,
+             sum(amount) AS revenue
+      FROM latest WHERE order_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2)
+SELECT a.fy AS fiscal_year, a.fw AS fiscal_week_of_year, a.revenue, b.revenue AS prior_year_revenue
+FROM w a LEFT JOIN w b ON b.fy = a.fy - 1 AND b.fw = a.fw
+"""

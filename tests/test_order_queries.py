@@ -38,6 +38,7 @@ CASES = [
     (OR.fiscal_month_revenue_to_date, OR.FISCAL_MONTH_REVENUE_TO_DATE_SQL),
     (OR.orders_per_business_day_by_fiscal_month, OR.ORDERS_PER_BUSINESS_DAY_BY_FISCAL_MONTH_SQL),
     (OR.revenue_by_account_segment, OR.REVENUE_BY_ACCOUNT_SEGMENT_SQL),
+    (OR.fiscal_week_revenue_prior_year, OR.FISCAL_WEEK_REVENUE_PRIOR_YEAR_SQL),
 ]
 
 

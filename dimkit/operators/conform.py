@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ class ColumnSpec:
     data_type: T.DataType
     not_null: bool = False
     max_length: int | None = None
+    default: Any = None
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,8 @@ class TableContract:
 
 
 def conform(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Columns in declared order and types; omitted columns become NULL.
+    """Columns in declared order and types; omitted columns take their default
+    (NULL unless the contract names one).
 
     Casts use ``try_cast`` so a bad value becomes NULL (and then shows up as a
     NOT NULL violation) instead of failing the job under ANSI mode.
@@ -51,7 +54,7 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
             cols.append(source.try_cast(spec.data_type).alias(spec.name)
                         if df.schema[spec.name].dataType != spec.data_type else source)
         else:
-            cols.append(F.lit(None).cast(spec.data_type).alias(spec.name))
+            cols.append(F.lit(spec.default).cast(spec.data_type).alias(spec.name))
     return df.select(*cols)
 
 

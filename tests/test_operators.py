@@ -136,3 +136,29 @@ def test_write_table_counts_and_appends(spark, tmp_path):
     assert write_table(df, path, sort_by=["k"]) == 10
     assert write_table(df, path, mode="append") == 10
     assert spark.read.parquet(path).count() == 20
+
+
+def test_conform_orders_casts_fills_and_reports(spark):
+    from pyspark.sql import types as T
+
+    from dimkit.operators import conform as K
+
+    contract = K.TableContract(
+        columns=[K.ColumnSpec("id", T.LongType(), not_null=True), K.ColumnSpec("name", T.StringType(), max_length=3),
+                 K.ColumnSpec("active", T.BooleanType(), not_null=True, default=True)],
+        key=["id"])
+    # rows made up for this test, including a repeated key, a NULL key and an overlong name
+    df = spark.createDataFrame([("1", "abc"), ("1", "abcd"), (None, "x"), ("2", None)], "id string, name string")
+    shaped = K.conform(df, contract)
+    assert shaped.columns == ["id", "name", "active"] and dict(shaped.dtypes)["id"] == "bigint"
+    assert {r.active for r in shaped.collect()} == {True}
+    got = sorted((r.id is None, r.id or 0, r.rule) for r in K.violations(shaped, contract, "id").collect())
+    assert got == [(False, 1, "duplicate_key"), (False, 1, "too_long:name"), (True, 0, "not_null:id")]
+
+
+def test_missing_holiday_table_counts_as_empty(spark, tmp_path):
+    from dimkit.plans import dimensions as DIM
+
+    cal = DIM.build_calendar_sequential(spark, str(tmp_path), store_root=str(tmp_path / "wh"))
+    assert cal.count() == 3288
+    assert cal.where("is_holiday or is_business_day <> is_weekday").count() == 0

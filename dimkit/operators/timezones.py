@@ -70,9 +70,20 @@ def dst_windows(spark: SparkSession, first_year: int, last_year: int) -> DataFra
     return out
 
 
-def with_zone_offsets(df: DataFrame, col: str) -> DataFrame:
+MAX_BROADCAST_WINDOWS = 4 * 10_000  # four zones for every year a date can hold
+
+
+def with_zone_offsets(df: DataFrame, col: str, windows: DataFrame | None = None) -> DataFrame:
     """One row per input row and US zone with ``zone``, ``timezone_offset``
-    and ``current_offset`` at the instant; rows with a NULL instant are dropped."""
+    and ``current_offset`` at the instant; rows with a NULL instant are dropped.
+
+    Without ``windows`` the rule is evaluated inline.  With a windows table
+    (as built by :func:`dst_windows`) rows join it on their year; rows whose
+    year it lacks are dropped.  The table is broadcast only when its row count
+    is within one row per year and zone, otherwise joined normally.
+    """
+    if windows is not None:
+        return _zone_offsets_from_windows(df, col, windows)
     ts = F.col(col)
     bounded = with_rule_bounds(df.where(ts.isNotNull()), col)
     zones = F.array(*[
@@ -106,6 +117,19 @@ def with_rule_bounds(df: DataFrame, col: str, seconds: Column | None = None) ->
     )
 
 
+def _zone_offsets_from_windows(df: DataFrame, col: str, windows: DataFrame) -> DataFrame:
+    w = windows.select(F.col("year").alias("_w_year"), "zone", "timezone_offset",
+                       F.col("start_utc").alias("_w_start"), F.col("end_utc").alias("_w_end"))
+    if w.count() <= MAX_BROADCAST_WINDOWS:
+        w = F.broadcast(w)
+    ts = F.col(col)
+    joined = df.where(ts.isNotNull()).join(w, F.year(ts) == F.col("_w_year"), "inner")
+    inside = (ts >= F.col("_w_start")) & (ts < F.col("_w_end"))
+    current = F.when(F.col("_w_start").isNotNull(),
+                     F.when(inside, F.col("timezone_offset")).otherwise(F.col("timezone_offset") - 1))
+    return joined.select(*df.columns, "zone", "timezone_offset", current.cast("smallint").alias("current_offset"))
+
+
 def local_time_columns(ts, rules: str = "us", zones=None):
     """Offset and local-time columns per zone.
 

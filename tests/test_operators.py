@@ -162,3 +162,15 @@ def test_missing_holiday_table_counts_as_empty(spark, tmp_path):
     cal = DIM.build_calendar_sequential(spark, str(tmp_path), store_root=str(tmp_path / "wh"))
     assert cal.count() == 3288
     assert cal.where("is_holiday or is_business_day <> is_weekday").count() == 0
+
+
+def test_zone_offsets_from_a_windows_table_match_the_inline_rule(spark, tables_dir):
+    from dimkit.plans.common import orders
+
+    shipped = orders(spark, tables_dir, "record_id", "shipped_utc")
+    bounds = shipped.selectExpr("min(year(shipped_utc)) lo", "max(year(shipped_utc)) hi").first()
+    windows = TZ.dst_windows(spark, bounds.lo, bounds.hi)
+    inline = TZ.with_zone_offsets(shipped, "shipped_utc")
+    joined = TZ.with_zone_offsets(shipped, "shipped_utc", windows)
+    assert inline.count() == joined.count()
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0

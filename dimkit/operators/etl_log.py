@@ -91,13 +91,13 @@ def format_errors(errors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def highest_log_id(*logs: DataFrame) -> int:
-    """The greatest log_id over the given logs, 0 when all are empty."""
-    best = 0
-    for log in logs:
-        value = log.agg(F.max("log_id").alias("m")).first()["m"]
-        if value is not None:
-            best = max(best, int(value))
-    return best
+    """The greatest log_id over the given logs, 0 when all are empty (one job,
+    reading only the log_id column)."""
+    ids = logs[0].select("log_id")
+    for log in logs[1:]:
+        ids = ids.unionByName(log.select("log_id"))
+    value = ids.agg(F.max("log_id").alias("m")).first()["m"]
+    return 0 if value is None else int(value)
 
 
 def assign_log_ids(records: DataFrame, order_by: Sequence[str | Column], after: int) -> DataFrame:

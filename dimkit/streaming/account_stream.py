@@ -47,6 +47,8 @@ def apply_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_accounts_continuously(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str) -> None:
+    """Stream landed account changes into the stored master, one new master
+    version per micro-batch; the checkpoint records which files were applied."""
     def step(batch: DataFrame, _epoch: int) -> None:
         current = store.read("account_master", STORED_MASTER)
         store.replace("account_master", apply_changes(current, batch))

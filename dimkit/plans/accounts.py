@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimkit.operators import keyed as M
 from dimkit.plans.common import job_store
 from dimkit.sources.schemas import ACCOUNT_MASTER
-from dimkit.sources.tables import TableStore, read_table, seed_store
+from dimkit.sources.tables import TableStore, read_table
 
 KEY = ["account_code"]
 VALUE_COLUMNS = ["account_name", "segment", "region_code", "country_code", "is_active", "credit_limit",
@@ -35,9 +35,7 @@ def upsert_accounts(master: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _master_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> TableStore:
-    store = job_store(spark, "accounts", store_root)
-    seed_store(spark, tables_dir, store, ["account_master"])
-    return store
+    return job_store(spark, "accounts", store_root, tables_dir, ["account_master"])
 
 
 def upsert_account_master(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -44,7 +44,9 @@ def build_param(spark: SparkSession, tables_dir: str, name: str):
     return None if row is None else (row["range_start"], row["range_end"])
 
 
-def job_store(spark: SparkSession, label: str, root: str | None = None) -> TableStore:
+def job_store(spark: SparkSession, label: str, root: str | None = None, landed_dir: str | None = None,
+              landed_names: tuple[str, ...] | list[str] = ()) -> TableStore:
     """The store a job writes to: ``root`` if given, else a fresh run folder
-    under the shared checkpoint folder."""
-    return TableStore(spark, root or new_workspace(spark, label))
+    under the shared checkpoint folder.  The landed tables named in
+    ``landed_names`` are its starting state, read in place until written."""
+    return TableStore(spark, root or new_workspace(spark, label), landed_dir, landed_names)

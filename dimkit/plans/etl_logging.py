@@ -2,8 +2,8 @@
 
 State tables (``etl_batch``, ``etl_log``, ``etl_log_history``) live in a
 :class:`~dimkit.sources.tables.TableStore`.  The job functions that take a
-tables folder seed a fresh store from the landed tables, run the step and
-return the rows the step produced, so every step runs end to end.
+tables folder start a store whose initial state is the landed tables (read in
+place until written), run the step and return the rows it produced.
 
 Idempotency: batch registration and archiving are anti joins on their keys,
 so a rerun after a stop adds nothing twice.  The live log also stores the
@@ -26,7 +26,7 @@ from dimkit.operators import etl_log as L
 from dimkit.operators.ordering import with_next_in_order
 from dimkit.plans.common import job_store
 from dimkit.sources.schemas import ETL_BATCH, ETL_LOG
-from dimkit.sources.tables import TableStore, read_table, seed_store
+from dimkit.sources.tables import TableStore, read_table
 
 LIVE_LOG = T.StructType(ETL_LOG.fields + [T.StructField("error_id", T.LongType())])
 RUN_BATCH_ID = "00000000-0000-4000-8000-000000000001"
@@ -74,9 +74,7 @@ def log_errors(store: TableStore, errors: DataFrame, batches: DataFrame | None =
 
 
 def _run_store(spark: SparkSession, tables_dir: str, store_root: str | None, label: str) -> TableStore:
-    store = job_store(spark, label, store_root)
-    seed_store(spark, tables_dir, store, STATE_TABLES)
-    return store
+    return job_store(spark, label, store_root, tables_dir, STATE_TABLES)
 
 
 # --- jobs ------------------------------------------------------------------------------------
@@ -96,15 +94,9 @@ SELECT * FROM etl_log WHERE log_id NOT IN (SELECT log_id FROM etl_log_history)
 
 
 def log_error_events(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Log captured error events to the live log and return the appended rows.
-
-    Only the live log is copied into the job's store, since it is the one
-    table written; batches and history are read where they landed.
-    """
-    store = job_store(spark, "etl", store_root)
-    seed_store(spark, tables_dir, store, ["etl_log"])
-    return log_errors(store, read_table(spark, tables_dir, "error_event"),
-                      read_table(spark, tables_dir, "etl_batch"), read_table(spark, tables_dir, "etl_log_history"))
+    """Log captured error events to the live log and return the appended rows."""
+    store = _run_store(spark, tables_dir, store_root, "etl")
+    return log_errors(store, read_table(spark, tables_dir, "error_event"))
 
 
 _BATCH_STARTS_SQL = """
@@ -212,8 +204,7 @@ SELECT DISTINCT log_id, rule FROM (
 
 def dedupe_log_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Keep one row per log_id in the history and store the repaired table."""
-    store = job_store(spark, "etl", store_root)
-    seed_store(spark, tables_dir, store, ["etl_log_history"])
+    store = job_store(spark, "etl", store_root, tables_dir, ["etl_log_history"])
     repaired = store.read("etl_log_history", ETL_LOG).dropDuplicates(["log_id"])
     store.replace("etl_log_history", repaired)
     return store.read("etl_log_history", ETL_LOG)

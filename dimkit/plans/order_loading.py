@@ -22,7 +22,7 @@ from dimkit.operators import keyed as M
 from dimkit.plans.common import LATEST_ORDER_COLUMNS, job_store, latest_orders
 from dimkit.plans.etl_logging import LIVE_LOG, RUN_BATCH_ID, RUN_NOW, STATE_TABLES, begin_batch
 from dimkit.sources.schemas import ETL_LOG, ORDER_EXTRACT
-from dimkit.sources.tables import TableStore, read_declared, read_table, seed_store, table_path
+from dimkit.sources.tables import TableStore, read_declared, read_table, table_path
 
 REQUIRED = ["record_id", "source_system_id", "source_key", "modified_ms", "extracted_at"]
 STAGING_PARTITION = "landing_date"
@@ -178,8 +178,7 @@ def load_orders(store: TableStore, landed: DataFrame, batch_id: str, now) -> Dat
 
 def load_order_extract(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Run one logged load of the landed orders and return the order table."""
-    store = job_store(spark, "load", store_root)
-    seed_store(spark, tables_dir, store, STATE_TABLES)
+    store = job_store(spark, "load", store_root, tables_dir, STATE_TABLES)
     return load_orders(store, read_table(spark, tables_dir, "order_extract"), RUN_BATCH_ID, RUN_NOW)
 
 

@@ -9,7 +9,7 @@ from dimkit.operators import conform as K
 from dimkit.operators import keyed as M
 from dimkit.plans.common import job_store
 from dimkit.sources.schemas import SOURCE_SYSTEM
-from dimkit.sources.tables import TableStore, read_table, seed_store
+from dimkit.sources.tables import TableStore, read_table
 
 KEY = ["source_system_id"]
 # The namespaces every warehouse gets, before external schemas are added.
@@ -17,9 +17,7 @@ STANDARD_SCHEMAS = ["dwh", "master", "olap", "stage"]
 
 
 def _registry_store(spark: SparkSession, tables_dir: str, store_root: str | None) -> TableStore:
-    store = job_store(spark, "registry", store_root)
-    seed_store(spark, tables_dir, store, ["source_system"])
-    return store
+    return job_store(spark, "registry", store_root, tables_dir, ["source_system"])
 
 
 def merge_registry(store: TableStore, stage: DataFrame) -> DataFrame:

@@ -132,13 +132,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list
 # --- versioned job state -------------------------------------------------------------
 
 class TableStore:
-    """Parquet tables under ``root``, replaced by writing numbered versions."""
+    """Parquet tables under ``root``, replaced by writing numbered versions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``landed_dir`` and ``landed_names``, each named table the store has no
+    version of reads as the landed ``<name>.parquet`` there (read only): a
+    replace never copies it, and only the first append to it writes landed
+    rows plus new rows as version 1.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, landed_dir: str | None = None,
+                 landed_names: tuple[str, ...] | list[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landed_dir = landed_dir
+        self.landed_names = frozenset(landed_names)
         self._written: dict[str, list[str]] = {}
 
+    def _landed_path(self, name: str) -> str | None:
+        if self.landed_dir is None or name not in self.landed_names:
+            return None
+        path = table_path(self.landed_dir, name)
+        return path if path_exists(self.spark, path) else None
+
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -159,15 +174,18 @@ class TableStore:
         return self._version_dir(name, versions[-1]) if versions else None
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return self.current_path(name) is not None or self._landed_path(name) is not None
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version; with ``schema``, a missing table reads as empty."""
-        path = self.current_path(name)
+        """The current version (or the landed table); with ``schema``, a missing
+        table reads as empty."""
+        path = self.current_path(name) or self._landed_path(name)
         if path is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if schema is None and path == self._landed_path(name) and name in TABLES:
+            schema = TABLES[name]
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
@@ -201,6 +219,8 @@ class TableStore:
         """Append rows to the current version (creating the table if needed)."""
         path = self.current_path(name)
         if path is None:
+            if self._landed_path(name) is not None:
+                df = self.read(name, df.schema).unionByName(df)
             return self.replace(name, df, partition_by)
         writer = df.write.mode("append")
         if partition_by:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.operators.etl_log import LOG_COLUMNS
-from dimkit.plans.etl_logging import LIVE_LOG, log_errors
+from dimkit.plans.etl_logging import LIVE_LOG, STATE_TABLES, log_errors
 from dimkit.plans.common import job_store
-from dimkit.sources.tables import TableStore, read_table, seed_store
+from dimkit.sources.tables import TableStore
 from dimkit.streaming.common import landed_stream, run_to_end
 
 
@@ -29,9 +29,7 @@ def log_errors_continuously(spark: SparkSession, landing_dir: str, store: TableS
 
 def stream_error_events_to_log(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Log the landed error events as a stream; return the rows it appended."""
-    store = job_store(spark, "errorlog", store_root)
-    seed_store(spark, tables_dir, store, ["etl_log"])
-    log_errors_continuously(spark, tables_dir, store, f"{store.root}/_checkpoints/errors",
-                            read_table(spark, tables_dir, "etl_batch"), read_table(spark, tables_dir, "etl_log_history"))
+    store = job_store(spark, "errorlog", store_root, tables_dir, STATE_TABLES)
+    log_errors_continuously(spark, tables_dir, store, f"{store.root}/_checkpoints/errors")
     return store.read("etl_log", LIVE_LOG).where(F.col("error_id").isNotNull()).select(*LOG_COLUMNS)
 

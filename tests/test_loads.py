@@ -90,3 +90,17 @@ def test_store_prunes_only_its_own_old_versions(spark, tmp_path):
     assert store.read("t").count() == 5
     assert other.current_path("t") == written[-1]
     assert spark.read.parquet(f"{root}/t/v00000001").count() == 1
+
+
+def test_store_reads_landed_tables_until_it_writes_them(spark, tables_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), landed_dir=tables_dir, landed_names=["etl_batch", "source_system"])
+    landed = read_table(spark, tables_dir, "etl_batch")
+    assert not store.exists("orders")  # landed tables not named are never read through the store
+    assert store.exists("etl_batch") and store.current_path("etl_batch") is None
+    assert store.read("etl_batch").count() == landed.count()
+    store.replace("source_system", read_table(spark, tables_dir, "source_system").limit(3))
+    assert store.read("source_system").count() == 3  # a replace supersedes the landed table
+    extra = landed.limit(1).selectExpr("'made-up-batch' as batch_id", "batch_start_date", "batch_start_time")
+    store.append("etl_batch", extra)  # the first append writes landed rows plus the new row
+    assert store.read("etl_batch").count() == landed.count() + 1
+    assert read_table(spark, tables_dir, "etl_batch").count() == landed.count()

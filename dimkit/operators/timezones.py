@@ -130,29 +130,30 @@ def _zone_offsets_from_windows(df: DataFrame, col: str, windows: DataFrame) -> D
     return joined.select(*df.columns, "zone", "timezone_offset", current.cast("smallint").alias("current_offset"))
 
 
-def local_time_columns(ts, rules: str = "us", zones=None):
-    """Offset and local-time columns per zone.
-
-    For ``us`` the frame must carry :func:`with_rule_bounds`; the
-    ``<zone>_datetime`` columns refer to ``<zone>_current_offset`` and belong
-    in a projection above the one that defines it (see :func:`with_local_times`).
+def local_time_columns(ts, rules: str = "us", zones=None) -> tuple[list, list]:
+    """Per-zone offset and local-time columns as two projection stages.
+
+    Each column of the second stage refers to a column the first stage
+    defines, so nothing expensive is evaluated twice: for ``us`` the first
+    stage holds the offsets (the frame must carry :func:`with_rule_bounds`)
+    and the second the shifted local times; for ``iana`` the first holds the
+    zone-database local times and the second the offsets derived from them.
     """
-    offsets, locals_ = [], []
+    first, second = [], []
     for z in zones or Z.US_ZONES:
         nominal = F.lit(z.daylight_offset).cast("smallint").alias(f"{z.name}_timezone_offset")
+        current_name, local_name = f"{z.name}_current_offset", f"{z.name}_datetime"
         if rules == "us":
             current = Z.offset_from_day_bounds(F.col(RULE_SECONDS), F.col(RULE_START_DAY), F.col(RULE_END_DAY),
                                                z.daylight_offset)
-            local = Z.shift_hours(ts, F.col(f"{z.name}_current_offset"))
+            first += [nominal, current.alias(current_name)]
+            second.append(Z.shift_hours(ts, F.col(current_name)).alias(local_name))
         elif rules == "iana":
-            local_expr = Z.iana_local_time(ts, z.tz_name)
-            current = Z.whole_hour_difference(local_expr, ts)
-            local = local_expr
+            first.append(Z.iana_local_time(ts, z.tz_name).alias(local_name))
+            second += [nominal, Z.whole_hour_difference(F.col(local_name), ts).alias(current_name)]
         else:
             raise ValueError(f"unknown rules {rules!r}; use 'us' or 'iana'")
-        offsets += [nominal, current.alias(f"{z.name}_current_offset")]
-        locals_.append((z, local.alias(f"{z.name}_datetime")))
-    return offsets, locals_
+    return first, second
 
 
 def _zone_order(zones) -> list[str]:
@@ -165,10 +166,9 @@ def with_local_times(df: DataFrame, col: str, rules: str = "us", zones=None) ->
     zones = zones or Z.US_ZONES
     ts = F.col(col)
     base = with_rule_bounds(df, col) if rules == "us" else df
-    offsets, locals_ = local_time_columns(ts, rules, zones)
-    stage = base.select(*df.columns, *offsets)
-    out = stage.select("*", *[c for _, c in locals_])
-    return out.select(*df.columns, *_zone_order(zones))
+    first, second = local_time_columns(ts, rules, zones)
+    stage = base.select(*df.columns, *first)
+    return stage.select("*", *second).select(*df.columns, *_zone_order(zones))
 
 
 def with_utc_key(df: DataFrame, col: str, floor_to_minute: bool = True) -> DataFrame:
@@ -190,9 +190,9 @@ def timezone_dimension(spark: SparkSession, start, end, rules: str = "us", num_p
     keyed = spine.select("utc_datetime", F.expr("_epoch_s div 10").alias("utc_int"), "utc_year", "minute", "_epoch_s")
     if rules == "us":
         keyed = with_rule_bounds(keyed, "utc_datetime", F.col("_epoch_s"))
-    offsets, locals_ = local_time_columns(F.col("utc_datetime"), rules)
-    stage = keyed.select("utc_datetime", "utc_int", "utc_year", "minute", *offsets)
-    return stage.select("*", *[c for _, c in locals_]).select(*TIMEZONE_COLUMNS)
+    first, second = local_time_columns(F.col("utc_datetime"), rules)
+    stage = keyed.select("utc_datetime", "utc_int", "utc_year", "minute", *first)
+    return stage.select("*", *second).select(*TIMEZONE_COLUMNS)
 
 
 def convert_epoch_millis(df: DataFrame, cols: dict[str, str]) -> DataFrame:

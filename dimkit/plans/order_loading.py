@@ -48,21 +48,28 @@ def partition_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
 
 
-def ingest(landed: DataFrame, store: TableStore, table: str = "order_staging") -> tuple[DataFrame, DataFrame]:
+STAGING_SCHEMA = T.StructType(ORDER_EXTRACT.fields + [T.StructField(STAGING_PARTITION, T.DateType())])
+
+
+def ingest(landed: DataFrame, store: TableStore, table: str = "order_staging") -> tuple[int, DataFrame]:
     """Append new distinct landings to the staging table.
 
-    Returns (rows appended, quarantined rows).  Rerunning over the same input
-    appends nothing.
+    Returns (number of rows appended, quarantined rows).  Rerunning over the
+    same input appends nothing.  The count compares the touched landing-date
+    partitions before and after the append, so no copy of the new rows is kept.
     """
     good, quarantine = split_required(landed)
     fresh = good.dropDuplicates(["record_id"]).withColumn(STAGING_PARTITION, F.to_date("extracted_at"))
-    staged = store.read(table, T.StructType(ORDER_EXTRACT.fields + [T.StructField(STAGING_PARTITION, T.DateType())]))
-    staged = staged.where(F.col(STAGING_PARTITION).isin(partition_values(fresh, STAGING_PARTITION)))
-    new_rows = fresh.join(staged.select(STAGING_PARTITION, "record_id"), [STAGING_PARTITION, "record_id"], "left_anti")
-    new_rows = new_rows.checkpoint(eager=True)  # the appended set, fixed before the table changes
+    dates = partition_values(fresh, STAGING_PARTITION)
+
+    def touched() -> DataFrame:
+        return store.read(table, STAGING_SCHEMA).where(F.col(STAGING_PARTITION).isin(dates))
+
+    before = touched().count()
+    new_rows = fresh.join(touched().select(STAGING_PARTITION, "record_id"), [STAGING_PARTITION, "record_id"], "left_anti")
     # cluster rows by landing date for few files per partition; AQE still splits a hot date
     store.append(table, new_rows.hint("rebalance", STAGING_PARTITION), partition_by=[STAGING_PARTITION])
-    return new_rows, quarantine
+    return touched().count() - before, quarantine
 
 
 def ingest_order_extract(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -58,10 +58,9 @@ def test_merge_is_idempotent(spark, tables_dir, tmp_path):
 def test_ingest_rerun_writes_nothing_twice(spark, small_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     landed = read_table(spark, small_dir, "order_extract")
-    first, _ = OL.ingest(landed, store)
-    n = first.count()
+    n, _ = OL.ingest(landed, store)
     again, _ = OL.ingest(landed, store)
-    assert again.count() == 0
+    assert again == 0
     assert store.read("order_staging").count() == n == landed.select("record_id").distinct().count()
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the folder in ``spark.checkpoint.dir`` and read it from there, so that a lost executor costs
-    no earlier work.  Without that setting, the folder lies in the warehouse, which is shared as well."""
-    spark = df.sparkSession
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``.  Without that setting it is one in the warehouse, which is shared too."""
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if not context.getCheckpointDir():
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it from there, so that a lost executor costs no earlier work."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -28,36 +28,44 @@ _LANES = np.uint64(0x0101010101010101)  # the lowest bit of each byte
 _SHIFTS = np.arange(8, dtype=np.uint64)
 
 
-def majority_bits(hashes: np.ndarray) -> int:
-    """The 64-bit number whose bits are set in more than half of ``hashes``."""
-    lanes = (hashes[:, None] >> _SHIFTS) & _LANES  # eight counters to a word, which hold up to 255 rows
-    sums = np.add.reduceat(lanes, np.arange(0, len(hashes), 255), axis=0)
-    counts = sums.view(np.uint8).reshape(-1, 8, 8).sum(axis=0, dtype=np.int64)  # by shift, then byte
-    return int(np.packbits((2 * counts > len(hashes)).T, bitorder="little").view(np.uint64)[0])
+def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row the 64-bit number whose bits are set in more than half of its hashes; 0 for a row without any.
 
-
-def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
-    """The SimHash of a text's word shingles, repeats included; 0 for a text without words."""
+    ``hashes`` holds the rows end to end, ``counts`` the number of hashes in each.
+    """
+    out = np.zeros(len(counts), np.uint64)
+    some = counts[counts > 0]
+    if len(some):
+        place = np.arange(len(hashes)) - np.repeat(np.cumsum(some) - some, some)
+        lanes = (hashes[:, None] >> _SHIFTS) & _LANES  # eight counters to a word, which hold up to 255 hashes
+        sums = np.add.reduceat(lanes, np.flatnonzero(place % 255 == 0), axis=0).view(np.uint8).reshape(-1, 64)
+        parts = -(-some // 255)
+        totals = np.add.reduceat(sums.astype(np.int64), np.cumsum(parts) - parts, axis=0).reshape(-1, 8, 8)  # shift, byte
+        bits = 2 * totals.transpose(0, 2, 1) > some[:, None, None]
+        out[counts > 0] = np.packbits(bits.reshape(-1, 64), axis=1, bitorder="little").view(np.uint64).ravel()
+    return out
+
+
+def shingle_hashes(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """The hash of each run of ``size`` words, or of all words of a shorter text."""
     words = text.lower().split()
     if not words:
-        return 0
-    if len(words) <= size:
-        return _hash(b" ".join(words))
+        return np.zeros(0, np.uint64)
     joined = b" ".join(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
-    spans = map(slice, (ends - lengths)[:1 - size].tolist() if size > 1 else (ends - lengths).tolist(), ends[size - 1:].tolist())
-    return majority_bits(np.fromiter(map(_hash, map(joined.__getitem__, spans)), np.uint64, len(words) - size + 1))
+    starts, ends = (ends - lengths)[:max(1, len(words) - size + 1)].tolist(), ends[min(size, len(words)) - 1:].tolist()
+    return np.fromiter(map(_hash, map(joined.__getitem__, map(slice, starts, ends))), np.uint64, len(starts))
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
-    """Add ``simhash``, a signed 64-bit integer, to every document."""
+    """Add ``simhash``, a signed 64-bit integer, to every document: that of its word shingles, repeats included."""
 
     def compute(batch: pa.RecordBatch) -> list:
         data, offsets = utf8(batch.column(text))
         data = data.tobytes()
-        prints = [fingerprint(data[a:b], size) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        return [pa.array(np.array(prints, np.uint64).view(np.int64))]
+        hashes = [shingle_hashes(data[a:b], size) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        return [pa.array(majority_bits(np.concatenate(hashes), np.array([len(h) for h in hashes])).view(np.int64))]
 
     return with_columns(docs, text, compute, "simhash long")
 
@@ -89,13 +97,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                          distance: int = DISTANCE) -> DataFrame:
-    """Keep of each group the rows with its smallest id, once each if a row is repeated.
+    """Keep the document with the smallest id of each group; of rows that share an id, one stays.
 
-    Documents without an id are kept only where no member of their group has one.
+    Rows without an id are kept only where no member of their group has one, and one of them in all.
     """
-    kept = near_duplicates(docs, doc_id, text, size, distance)
-    kept = kept.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.min("simhash"))
-    keys = kept.select(F.col("doc_id").alias("__kept"))
+    kept = near_duplicates(docs, doc_id, text, size, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    keys = kept.select(F.col("doc_id").alias("__kept")).distinct()
     return docs.join(keys, docs[doc_id].eqNullSafe(keys["__kept"]), "left_semi").dropDuplicates([doc_id])
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -68,6 +69,22 @@ def texts(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
+def packed(df: DataFrame, text: str) -> DataFrame:
+    """Compress the texts of a column, each by itself, so that a shuffle moves less; :func:`unpacked` reads them."""
+
+    def compute(batch: pa.RecordBatch) -> list:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return [pa.array([None if t is None else pack(t) for t in batch.column(text).cast(pa.binary()).to_pylist()], pa.binary())]
+
+    return with_columns(df, text, compute, f"`{text}` binary")
+
+
+def unpacked(column: pa.Array) -> list[bytes | None]:
+    """The UTF-8 texts of a compressed column."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [None if t is None else unpack(t) for t in column.to_pylist()]
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """A list column from its flat values and the length of each row's list."""
     offsets = np.zeros(len(lengths) + 1, np.int32)

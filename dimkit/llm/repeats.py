@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from dimkit.llm.batches import slices, utf8
+from dimkit.llm.batches import packed, slices, unpacked, utf8
 from dimkit.llm.hashing import Substrings
 from dimkit.llm.storage import checkpointed, stored
 
 #: Bytes of a passage that may occur once only, and of the substrings that anchors are chosen from.
-LENGTH, ANCHOR = 400, 100
+LENGTH, ANCHOR = 400, 64
 #: Stretches that are sorted together in one task, and those of one anchor beyond which windows are hashed instead.
 BLOCK, CROWD = 1 << 13, 1 << 16
 _PAD = 0xFF  # never part of UTF-8
@@ -167,38 +167,36 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             data, offsets = utf8(batch.column("text"))
             hashes, at, low, high = anchors(data, offsets, length, anchor)
             row = np.searchsorted(offsets, at, "right") - 1
-            start, row = offsets[row], pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(row), batch.column("doc_id").take(row), pa.array(hashes.view(np.int64)),
-                 *(pa.array((x - start).astype(np.int32)) for x in (at, low, high))], ["key", "doc_id", "hash", "at", "low", "high"])
+                [batch.column("key").take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array((at - offsets[row]).astype(np.int32)),
+                 pa.array((at - low).astype(np.int16)), pa.array((high - low).astype(np.int16))], ["key", "hash", "at", "before", "more"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = stored(docs.mapInArrow(find, f"key binary, doc_id {kind}, hash long, at int, low int, high int"))
+    found = stored(docs.select("key", "text").mapInArrow(find, "key binary, hash long, at int, before short, more short"))
     place = F.xxhash64("key", "at")
     again = found.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("hash")
-    marked = found.join(again, "hash", "left_semi").groupBy("key", "doc_id").agg(
-        F.collect_list(F.struct("hash", "at", "low", "high")).alias("anchors"))  # as many as fit into one text
+    marked = found.join(again, "hash", "left_semi").groupBy("key").agg(
+        F.collect_set(F.struct("hash", "at", "before", "more")).alias("anchors"))  # as many as fit into one text
     once = texts.select(F.col("key").alias("own"), "first", "copies")
     same = (F.col("key") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first"))
-    marked = marked.join(once, same).select("own", "first", "anchors")
+    marked = marked.withColumnRenamed("key", "own").join(once, "own").select("own", "first", "anchors")
 
     def cut(batches):
         schema = pa.schema([("hash", pa.int64()), ("key", pa.binary()), ("at", pa.int32()), ("low", pa.int32()),
                             ("high", pa.int32()), ("text", pa.binary())])
         for batch in slices(batches, "text"):
             rows, seen = [], {}
-            for row in batch.to_pylist():
-                data = row["text"].encode()
-                for a in row["anchors"]:
-                    stretch = data[a["low"]:a["high"] + length]
-                    twin = seen.setdefault((a["hash"], a["at"] - a["low"], stretch), len(rows))
-                    rows.append((a["hash"], row["key"], a["at"], a["low"], a["high"], stretch if twin == len(rows) else None))
+            for data, key, own in zip(unpacked(batch.column("text")), *(batch.column(c).to_pylist() for c in ("key", "anchors"))):
+                for a in own:
+                    low, high = a["at"] - a["before"], a["at"] - a["before"] + a["more"]
+                    stretch = data[low:high + length]
+                    twin = seen.setdefault((a["hash"], a["before"], stretch), len(rows))
+                    rows.append((a["hash"], key, a["at"], low, high, stretch if twin == len(rows) else None))
                     if twin < len(rows) - 1:  # seen here before: both repeat, and one is enough to compare with others
                         rows.append((*rows[twin][:5], None))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else
                                              [pa.nulls(0, f.type) for f in schema], schema=schema)
 
-    stretches = docs.join(marked, same).select("key", "text", "anchors").mapInArrow(
+    stretches = packed(docs.where(F.octet_length("text") >= length), "text").join(marked, same).select("key", "text", "anchors").mapInArrow(
         cut, "hash long, key binary, at int, low int, high int, text binary")
     # rows without a text need no comparison, so they are dealt out by their document
     dealt = stretches.repartition(F.when(F.col("text").isNull(), F.xxhash64("key")).otherwise(F.col("hash"))).sortWithinPartitions("hash")
@@ -235,8 +233,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
         for batch in slices(batches, "text"):
             out = []
-            for row in batch.to_pylist():
-                data, merged = row["text"].encode(), []
+            for data, row in zip(unpacked(batch.column("text")), batch.drop_columns(["text"]).to_pylist()):
+                merged = []
                 repeated = [(0, len(data))] if row["copies"] > 1 and len(data) >= length else []
                 for start, end in repeated or [(s["start"], s["end"]) for s in row["spans"] or ()]:
                     if merged and start <= merged[-1][1]:
@@ -248,7 +246,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 out.append({"key": row["key"], "n_bytes": len(data), "kept": kept, "spans": [{"start": a, "end": b} for a, b in merged]})
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    removed = docs.join(spans, same).select("key", "text", "copies", "spans").mapInArrow(
+    removed = packed(docs, "text").join(spans, same).select("key", "text", "copies", "spans").mapInArrow(
         remove, "key binary, n_bytes long, kept binary, spans array<struct<start: long, end: long>>")
     return removed
 

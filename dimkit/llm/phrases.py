@@ -130,7 +130,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     document of the next task, is compared afterwards.
     """
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches):
         task, first, last = TaskContext.get().partitionId(), None, None

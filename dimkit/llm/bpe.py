@@ -25,7 +25,7 @@ from dimkit.llm.batches import lists, texts, with_columns
 
 _NONE = 1 << 62
 #: Words, and stretches between blanks, kept with their ids by each Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Leaves of the segment trees that are merged together.
 TREE_LEAVES = 1 << 18
 

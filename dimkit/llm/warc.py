@@ -32,6 +32,8 @@ SEPARATOR = "P*M\x18\0\0\0\0"
 SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 200, 8 << 10, 32 << 10
 #: Text that one archive holds, about.
 ARCHIVE_BYTES = 64 << 20
+#: Bytes that are decompressed at a time.
+PART_BYTES = 4 << 10
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -109,12 +111,14 @@ def read_archive(data: bytes) -> Iterator[dict]:
                 reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data[8:8 + size]))
             at += 8 + size
             continue
-        frame = reader.decompressobj()
-        record = frame.decompress(data[at:])
-        if not frame.eof:
-            raise ArchiveError("the archive ends within a record")
-        at = len(data) - len(frame.unused_data)
-        yield read_record(record)
+        frame, record = reader.decompressobj(), []
+        while not frame.eof:  # a frame does not tell its length, so it is read in small parts
+            if at >= len(data):
+                raise ArchiveError("the archive ends within a record")
+            record.append(frame.decompress(data[at:at + PART_BYTES]))
+            at += PART_BYTES
+        at = min(at, len(data)) - len(frame.unused_data)
+        yield read_record(b"".join(record))
 
 
 def _frames(records: Iterator[bytes]) -> Iterator[bytes]:

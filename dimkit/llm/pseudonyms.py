@@ -88,7 +88,7 @@ KINDS = [
     Kind("date", r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])", lambda v: _day(v) is not None),
     Kind("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", keeps=r"^\+\d+"),
     Kind("security_number", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", lambda v: v[:3] not in ("000", "666") and v[0] != "9" and v[4:6] != "00" and v[7:] != "0000"),
-    Kind("card", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", lambda v: luhn(_digits(v)) and len(set(_digits(v))) > 1),
+    Kind("card", r"(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])", lambda v: luhn(_digits(v)) and len(set(_digits(v))) > 1),
 ]
 _ANY = re.compile("|".join(f"(?P<{k.name}>{k.pattern})" for k in KINDS if k.name != "email"))
 _EMAIL = re.compile(f"(?P<email>{KINDS[0].pattern})")

@@ -75,8 +75,7 @@ def utc_tens_key(ts: Column) -> Column:
 
 def int_div(a: Column, b: int) -> Column:
     """Exact 64-bit integer division truncating toward zero (SQL ``div``)."""
-    exact_multiple = (a - a % F.lit(b)).cast("decimal(20,0)")
-    return (exact_multiple / F.lit(b)).cast("long")
+    return F.call_function("div", a, F.lit(b))
 
 
 def from_epoch_millis(ms: Column) -> Column:

@@ -39,9 +39,10 @@ WHERE rn = 1
 
 def late_arriving_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order versions landed more than 30 days after they were made."""
-    df = distinct_orders(spark, tables_dir, "source_system_id", "modified_ms", "extracted_at")
+    df = orders(spark, tables_dir, "record_id", "source_system_id", "modified_ms", "extracted_at")
     lag_us = epoch_micros(F.col("extracted_at")) - F.col("modified_ms") * F.lit(1000)
-    return (df.where(lag_us > F.lit(LATE_LAG_SECONDS * 1_000_000))
+    # copies of a record are identical, so only the few late rows are deduplicated
+    return (df.where(lag_us > F.lit(LATE_LAG_SECONDS * 1_000_000)).dropDuplicates(["record_id"])
               .select("record_id", "source_system_id", F.floor(lag_us / F.lit(86_400_000_000)).cast("long").alias("lag_days")))
 
 
@@ -205,15 +206,15 @@ GROUP BY m.segment
 
 
 def approx_distinct_accounts_per_fiscal_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct ordering accounts per fiscal month, estimated with HyperLogLog++.
+    """Distinct ordering accounts per fiscal month, estimated with a HyperLogLog sketch.
 
-    A relative standard deviation of 1% keeps every estimate well inside a 5%
-    error band, and the sketch merges map-side, so the cost is one small
+    Small groups are counted exactly and large ones with a standard error below
+    1%, so every estimate lies inside a 5% band.  The sketch merges map-side, so the cost is one small
     register array per group and task whatever the data size.
     """
     df = orders(spark, tables_dir, "order_date", "account_code").where(F.col("order_date").isNotNull())
     return df.groupBy(*_fiscal_month(F.col("order_date"))).agg(
-        F.approx_count_distinct("account_code", 0.01).cast("double").alias("distinct_accounts"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_code", 14)).cast("double").alias("distinct_accounts"))
 
 
 APPROX_DISTINCT_ACCOUNTS_EXACT_SQL = """
@@ -246,22 +247,22 @@ def approx_amount_quantiles_by_fiscal_quarter(spark: SparkSession, tables_dir: s
 def ambiguous_eastern_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments whose Eastern clock time falls in the repeated hour at the end
     of daylight time (1966 on)."""
-    df = distinct_orders(spark, tables_dir, "shipped_utc")
+    df = orders(spark, tables_dir, "record_id", "shipped_utc")
     ts = F.col("shipped_utc")
     end = Z.dst_end_utc(F.year(ts), -4)
     ambiguous = (F.year(ts) >= Z.FIRST_RULE_YEAR) & (ts >= end) & (ts < F.timestamp_add("HOUR", F.lit(1), end))
-    return with_eastern_local_time(df.where(ambiguous)).select("record_id", "shipped_utc", "eastern_datetime")
+    return with_eastern_local_time(df.where(ambiguous).dropDuplicates(["record_id"])).select("record_id", "shipped_utc", "eastern_datetime")
 
 
 def dst_rule_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments whose Eastern local time differs between the warehouse rule
     and the time-zone database (1966 on)."""
-    df = distinct_orders(spark, tables_dir, "shipped_utc").where(F.year("shipped_utc") >= Z.FIRST_RULE_YEAR)
+    df = orders(spark, tables_dir, "record_id", "shipped_utc").where(F.year("shipped_utc") >= Z.FIRST_RULE_YEAR)
     ts = F.col("shipped_utc")
     us = Z.shift_hours(ts, Z.us_current_offset(ts, -4))
     iana = Z.iana_local_time(ts, "America/New_York")
     return (df.select("record_id", "shipped_utc", us.alias("us_eastern_datetime"), iana.alias("iana_eastern_datetime"))
-              .where(F.col("us_eastern_datetime") != F.col("iana_eastern_datetime")))
+              .where(F.col("us_eastern_datetime") != F.col("iana_eastern_datetime")).dropDuplicates(["record_id"]))
 
 
 def orders_by_eastern_local_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def upsert_accounts_continuously(spark: SparkSession, landing_dir: str, store: T
 def stream_account_upserts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the landed account changes as a stream; return the stored master."""
     store = job_store(spark, "accounts", store_root)
-    start = read_table(spark, tables_dir, "account_master").withColumn(APPLIED, F.lit(None).cast(APPLIED_TYPE))
-    store.replace("account_master", start)
+    if not store.exists("account_master"):  # a restart goes on with what it has applied
+        start = read_table(spark, tables_dir, "account_master").withColumn(APPLIED, F.lit(None).cast(APPLIED_TYPE))
+        store.replace("account_master", start)
     upsert_accounts_continuously(spark, tables_dir, store, f"{store.root}/_checkpoints/accounts")
     return store.read("account_master", STORED_MASTER).select(*MASTER_COLUMNS)
 

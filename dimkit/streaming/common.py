@@ -16,12 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from dimkit.sources.schemas import TABLES
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the ``<name>.parquet`` files landing in ``landing_dir``."""
-    return (spark.readStream.schema(TABLES[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+def landed_stream(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream what lands in ``landing_dir`` as ``<name>*.parquet``, single files and folders of part files alike.
+
+    A micro-batch takes all that has landed, or ``max_files_per_trigger`` files.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,

@@ -41,7 +41,7 @@ def hourly_counts(orders: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
 def count_shipments_continuously(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True):
     """Append closed hourly windows to a Parquet folder (exactly once per window)."""
-    counts = hourly_counts(landed_stream(spark, landing_dir, "order_extract"), lateness)
+    counts = hourly_counts(landed_stream(spark, landing_dir, "order_extract", max_files_per_trigger=1), lateness)
     writer = (counts.writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

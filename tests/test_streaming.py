@@ -121,3 +121,13 @@ def test_watermark_drops_late_rows(spark, tmp_path):
     # noon window closed with records 1 and 2; record 4 arrived after the watermark passed and was dropped
     assert (dt.datetime(2024, 6, 1, 12, 0), 2) in got
     assert all(start != dt.datetime(2024, 6, 1, 21, 0) for start, _ in got)  # latest window still open
+
+
+def test_account_stream_reads_folders_and_survives_a_restart(spark, small_dir, tmp_path):
+    for name in ("account_master", "account_update"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{tmp_path}/landed/{name}.parquet")
+    whole = account_stream.stream_account_upserts(spark, small_dir, str(tmp_path / "one")).collect()
+    for _ in range(2):  # the second call finds nothing new and keeps what was applied
+        again = account_stream.stream_account_upserts(spark, str(tmp_path / "landed"), str(tmp_path / "many")).collect()
+        assert sorted(map(str, again)) == sorted(map(str, whole))

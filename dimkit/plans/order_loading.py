@@ -106,8 +106,9 @@ def validate_orders(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def capture_order_validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One error row per distinct (record_id, broken rule) of the landed orders."""
-    errors, _passing = validate_orders(read_table(spark, tables_dir, "order_extract"))
-    return errors
+    errors, _passing = L.capture_errors(read_table(spark, tables_dir, "order_extract"), order_rules(), ["record_id"],
+                                        F.col("extracted_at"), VALIDATION_SCRIPT)
+    return errors.dropDuplicates(["record_id", "rule"])  # copies of a record are identical and break the same rules
 
 
 CAPTURE_ORDER_VALIDATION_ERRORS_SQL = """
@@ -129,10 +130,10 @@ def validation_errors_by_source_system(spark: SparkSession, tables_dir: str) ->
     """Broken load rules per source system, landing date and rule, to spot a
     failing extract early.  Counts are per distinct landed record; the hot
     source system is pre-aggregated map-side before the shuffle."""
-    distinct = read_table(spark, tables_dir, "order_extract").dropDuplicates(["record_id"])
-    errors, _passing = L.capture_errors(distinct, order_rules(), ["record_id", "source_system_id"],
+    landed = read_table(spark, tables_dir, "order_extract")
+    errors, _passing = L.capture_errors(landed, order_rules(), ["record_id", "source_system_id"],
                                         F.col("extracted_at"), VALIDATION_SCRIPT)
-    return errors.groupBy("source_system_id", F.to_date("ts").alias("landing_date"), "rule").agg(
+    return errors.dropDuplicates(["record_id", "rule"]).groupBy("source_system_id", F.to_date("ts").alias("landing_date"), "rule").agg(
         F.count(F.lit(1)).alias("error_count"))
 
 

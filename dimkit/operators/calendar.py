@@ -24,10 +24,16 @@ def _as_date(value: DateLike) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
 
 
-def date_spine(spark: SparkSession, start: DateLike, end: DateLike, inclusive: bool = False,
-               col: str = "full_date") -> DataFrame:
-    """One row per day from ``start`` to ``end`` (exclusive unless ``inclusive``)."""
-    first, last = _as_date(start), _as_date(end)
+def rolling_end(today: DateLike | None = None) -> _dt.date:
+    """1 January of the year after next, seen from ``today`` (the current date unless given)."""
+    return _dt.date(_as_date(today or _dt.date.today()).year + 2, 1, 1)
+
+
+def date_spine(spark: SparkSession, start: DateLike, end: DateLike | None = None, inclusive: bool = False,
+               col: str = "full_date", today: DateLike | None = None) -> DataFrame:
+    """One row per day from ``start`` to ``end`` (exclusive unless ``inclusive``);
+    without an end, to the :func:`rolling_end`."""
+    first, last = _as_date(start), _as_date(end or rolling_end(today))
     days = (last - first).days + (1 if inclusive else 0)
     return spark.range(max(days, 0)).select(
         F.date_add(D.date_lit(first), F.col("id").cast("int")).alias(col)
@@ -242,7 +248,7 @@ DAY_SHIFT_COLUMNS = [c for c in CLASSIC_COLUMNS if c not in ("mmmyyyy", "mmyyyy"
 def build_calendar(
     spark: SparkSession,
     start: DateLike,
-    end: DateLike,
+    end: DateLike | None,
     fiscal_start: DateLike,
     holidays: DataFrame | None = None,
     *,
@@ -255,7 +261,8 @@ def build_calendar(
     sequential: bool = False,
     placeholder: bool = False,
 ) -> DataFrame:
-    """The calendar dimension, configured by the options the presets set."""
+    """The calendar dimension, configured by the options the presets set.  With
+    ``end`` None it reaches to the :func:`rolling_end`."""
     spine = date_spine(spark, start, end, inclusive)
     d = F.col("full_date")
     if fiscal == "months":
@@ -276,25 +283,25 @@ def build_calendar(
     return cal
 
 
-def date_dimension(spark: SparkSession, start: DateLike, end: DateLike, fiscal_start: DateLike,
+def date_dimension(spark: SparkSession, start: DateLike, end: DateLike | None, fiscal_start: DateLike,
                    holidays: DataFrame | None = None) -> DataFrame:
     """29-column calendar: US weeks, extended abbreviations, placeholder row."""
     return build_calendar(spark, start, end, fiscal_start, holidays, placeholder=True)
 
 
-def date_dimension_sequential(spark: SparkSession, start: DateLike, end: DateLike, fiscal_start: DateLike,
+def date_dimension_sequential(spark: SparkSession, start: DateLike, end: DateLike | None, fiscal_start: DateLike,
                               holidays: DataFrame | None = None) -> DataFrame:
     """32-column calendar with day, week and month counters, no placeholder."""
     return build_calendar(spark, start, end, fiscal_start, holidays, sequential=True)
 
 
-def date_dimension_iso(spark: SparkSession, start: DateLike, end: DateLike, fiscal_start: DateLike,
+def date_dimension_iso(spark: SparkSession, start: DateLike, end: DateLike | None, fiscal_start: DateLike,
                        holidays: DataFrame | None = None) -> DataFrame:
     """The 32-column calendar with ISO-8601 calendar and fiscal weeks."""
     return build_calendar(spark, start, end, fiscal_start, holidays, sequential=True, week="iso")
 
 
-def date_dimension_day_shift(spark: SparkSession, start: DateLike, end: DateLike, fiscal_start: DateLike,
+def date_dimension_day_shift(spark: SparkSession, start: DateLike, end: DateLike | None, fiscal_start: DateLike,
                              holidays: DataFrame | None = None) -> DataFrame:
     """27-column calendar: inclusive end, Sunday = 0, ISO weeks, short
     abbreviations, fiscal parts from a fixed day shift, compact quarter labels."""

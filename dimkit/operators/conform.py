@@ -44,8 +44,8 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     """Columns in declared order and types; omitted columns take their default
     (NULL unless the contract names one).
 
-    Casts use ``try_cast`` so a bad value becomes NULL (and then shows up as a
-    NOT NULL violation) instead of failing the job under ANSI mode.
+    Casts use ``try_cast`` so a bad value becomes NULL instead of failing the
+    job under ANSI mode; :func:`failed_casts` reports such values.
     """
     cols = []
     for spec in contract.columns:
@@ -58,6 +58,22 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*cols)
 
 
+def failed_casts(df: DataFrame, contract: TableContract, report_key: str) -> DataFrame:
+    """One row per distinct (``report_key``, ``bad_value:<column>``) where ``df``,
+    not conformed yet, holds a value that its declared type cannot take."""
+    changed = [c for c in contract.columns if c.name in df.columns and df.schema[c.name].dataType != c.data_type]
+    checks = [F.when(F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.data_type).isNull(), F.lit(f"bad_value:{c.name}"))
+              for c in changed]
+    found = F.array(*checks) if checks else F.array().cast("array<string>")
+    return df.select(report_key, F.explode(F.filter(found, lambda x: x.isNotNull())).alias("rule")).distinct()
+
+
+def require_values(df: DataFrame) -> DataFrame:
+    """``df``, failing the job that reads it if any value is NULL."""
+    return df.select(*[F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} must not be NULL")).cast(df.schema[c].dataType)).alias(c)
+                       for c in df.columns])
+
+
 def violations(df: DataFrame, contract: TableContract, report_key: str) -> DataFrame:
     """One row per distinct (``report_key``, rule) broken.
 

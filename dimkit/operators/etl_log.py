@@ -64,8 +64,15 @@ def rotate_log(batches: DataFrame, log: DataFrame, history: DataFrame, batch_id:
     spark = batches.sparkSession
     row = spark.createDataFrame([(batch_id, now.date(), now.strftime("%H:%M:%S.%f"))], batches.schema)
     new_batches = batches.unionByName(row.join(batches.select("batch_id"), "batch_id", "left_anti"))
-    new_history = history.unionByName(log.select(*history.columns).join(history.select("log_id"), "log_id", "left_anti"))
-    return new_batches, log.limit(0), new_history
+    return new_batches, log.limit(0), history.unionByName(not_archived(log, history).select(*history.columns))
+
+
+def not_archived(log: DataFrame, history: DataFrame) -> DataFrame:
+    """Live rows whose log_id the history lacks.  Ids grow with time, so only
+    the history between the lowest and the highest live id is read."""
+    ids = log.agg(F.min("log_id").alias("low"), F.max("log_id").alias("high")).first()
+    archived = history.where(F.col("log_id").between(ids["low"], ids["high"])).select("log_id")
+    return log.join(archived, "log_id", "left_anti").select(*log.columns)
 
 
 def append_log(log: DataFrame, history: DataFrame, records: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:

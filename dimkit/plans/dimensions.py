@@ -9,7 +9,6 @@ yearly pieces that a restarted run skips once committed.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,6 @@ from dimkit.sources.schemas import HOLIDAY
 from dimkit.sources.tables import TableStore, read_or_empty, read_table, table_path
 
 ONE_MICRO = _dt.timedelta(microseconds=1)
-log = logging.getLogger(__name__)
 
 
 def _holidays_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,34 +34,43 @@ def _store_and_read(store: TableStore, name: str, df: DataFrame, columns: list[s
     return store.read(name).select(*columns)
 
 
+ROWS_WRITTEN = "table_name string, rows_written long"
+
+
+def _store_calendar(store: TableStore, cal: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace the stored calendar, which may hold no NULL, and note the number
+    of rows written in the table ``rows_written``."""
+    rows = store.replace_sorted("calendar", K.require_values(cal), ["full_date"])
+    store.append("rows_written", store.spark.createDataFrame([("calendar", rows)], ROWS_WRITTEN))
+    return store.read("calendar").select(*columns)
+
+
 def build_calendar_classic(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The 29-column calendar for 2011-2028 (fiscal year from 1 September) with
     its 1900-01-01 placeholder row, stored in full."""
     cal = C.date_dimension(spark, "2011-01-01", "2029-01-01", "2010-09-01", _holidays_or_empty(spark, tables_dir))
-    return _store_and_read(job_store(spark, "calendar", store_root), "calendar", cal, C.CLASSIC_COLUMNS)
+    return _store_calendar(job_store(spark, "calendar", store_root), cal, C.CLASSIC_COLUMNS)
 
 
 def build_calendar_sequential(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The 32-column calendar for 2020-2028 with sequential counters."""
     cal = C.date_dimension_sequential(spark, "2020-01-01", "2029-01-01", "2019-09-01",
                                       _holidays_or_empty(spark, tables_dir))
-    return _store_and_read(job_store(spark, "calendar", store_root), "calendar", cal, C.SEQUENTIAL_COLUMNS)
+    return _store_calendar(job_store(spark, "calendar", store_root), cal, C.SEQUENTIAL_COLUMNS)
 
 
 def build_calendar_iso(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The 32-column calendar for 2020-2028 with ISO-8601 weeks."""
     cal = C.date_dimension_iso(spark, "2020-01-01", "2029-01-01", "2019-09-01", _holidays_or_empty(spark, tables_dir))
-    return _store_and_read(job_store(spark, "calendar", store_root), "calendar", cal, C.SEQUENTIAL_COLUMNS)
+    return _store_calendar(job_store(spark, "calendar", store_root), cal, C.SEQUENTIAL_COLUMNS)
 
 
 def build_calendar_day_shift(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The 27-column calendar for 2017 (inclusive end, Sunday = 0, ISO weeks,
-    122-day fiscal shift); the number of rows written is logged."""
+    122-day fiscal shift)."""
     cal = C.date_dimension_day_shift(spark, "2017-01-01", "2017-12-31", "2016-09-01",
                                      _holidays_or_empty(spark, tables_dir))
-    out = _store_and_read(job_store(spark, "calendar", store_root), "calendar", cal, C.DAY_SHIFT_COLUMNS)
-    log.info("calendar: %d rows written", out.count())
-    return out
+    return _store_calendar(job_store(spark, "calendar", store_root), cal, C.DAY_SHIFT_COLUMNS)
 
 
 def calendar_sql(start: str, end_exclusive: str, *, shift: str, week: str, sunday: int, abbrev: str,
@@ -188,14 +195,15 @@ def build_timezone_table_resumable(spark: SparkSession, start: _dt.datetime, end
                                    after_piece: Callable[[int], None] | None = None) -> DataFrame:
     """Build the time-zone table as one stored table per year.
 
-    A piece counts as complete once its version folder holds Spark's commit
+    Pieces are stored under the range they cover, so a range that grew or
+    shrank gets new pieces where it differs.  A piece counts as complete once its version folder holds Spark's commit
     marker; a restart skips complete pieces and rewrites the others as a new
     version, so a piece stopped half-way is never read.  ``after_piece`` is
     called with each year written (a hook for progress reporting).
     """
     paths = []
     for year, lo, hi in timezone_pieces(start, end):
-        name = f"timezone_{year}"
+        name = f"timezone_{lo:%Y%m%dT%H%M%S}_{hi:%Y%m%dT%H%M%S}"
         if not store.exists(name):
             store.replace(name, TZ.timezone_dimension(spark, lo, hi))
             if after_piece is not None:

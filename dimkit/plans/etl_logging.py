@@ -6,14 +6,16 @@ tables folder start a store whose initial state is the landed tables (read in
 place until written), run the step and return the rows it produced.
 
 Idempotency: batch registration and archiving are anti joins on their keys,
-so a rerun after a stop adds nothing twice.  The live log also stores the
-``error_id`` a row was logged for (readers of the declared eight columns do
-not see it), which lets a rerun of the logger skip errors already logged.
+so a rerun after a stop adds nothing twice.  The live log and the history also
+store the ``error_id`` a row was logged for (readers of the declared eight
+columns do not see it), which lets the logger skip errors already logged,
+before or after a rotation.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,31 +43,35 @@ def begin_batch(store: TableStore, batch_id: str, now: _dt.datetime) -> None:
     empty the live log.  Each write is idempotent, so a rerun after a stop at
     any point (even between archiving and emptying) ends in the same state."""
     spark = store.spark
-    batches = store.read("etl_batch", ETL_BATCH)
-    live = store.read("etl_log", ETL_LOG)
-    history = store.read("etl_log_history", ETL_LOG)
-    new_batches, _, new_history = L.rotate_log(batches, live, history, batch_id, now)
-    store.append("etl_batch", new_batches.join(batches.select("batch_id"), "batch_id", "left_anti"))
-    store.append("etl_log_history", new_history.join(history.select("log_id"), "log_id", "left_anti"))
+    known = store.read("etl_batch", ETL_BATCH).select("batch_id")
+    batch = spark.createDataFrame([(batch_id, now.date(), now.strftime("%H:%M:%S.%f"))], ETL_BATCH)
+    store.append("etl_batch", batch.join(known, "batch_id", "left_anti"))
+    live = store.read("etl_log", LIVE_LOG)
+    store.append("etl_log_history", L.not_archived(live, store.read("etl_log_history", LIVE_LOG)))
     store.replace("etl_log", spark.createDataFrame([], LIVE_LOG))
 
 
-def log_errors(store: TableStore, errors: DataFrame, batches: DataFrame | None = None,
-               history: DataFrame | None = None) -> DataFrame:
+def logged_error_ids(errors: DataFrame, *logs: DataFrame) -> DataFrame:
+    """Ids of the errors that the logs hold.  A redelivered error keeps its
+    time, so only log rows of the days that ``errors`` cover are looked at."""
+    days = errors.agg(F.min(F.to_date("ts")).alias("first"), F.max(F.to_date("ts")).alias("last")).first()
+    day = F.col("log_created_date")
+    covered = F.col("error_id").isNotNull() & (day.between(days["first"], days["last"]) | day.isNull())
+    found = [log.where(covered).select("error_id") for log in logs]
+    return reduce(DataFrame.unionByName, found)
+
+
+def log_errors(store: TableStore, errors: DataFrame) -> DataFrame:
     """Append one live-log row per error not logged yet and return those rows.
 
     Each distinct error_id is stamped with the batch running at its ``ts``,
     formatted, and numbered after the highest log_id in the live log and the
-    history, in (ts, error_id) order.  Only the live log is written; the batch
-    table and the history are read from the store unless given.
+    history, in (ts, error_id) order.  Only the live log is written.
     """
-    distinct = errors.dropDuplicates(["error_id"])
     live = store.read("etl_log", LIVE_LOG)
-    history = history if history is not None else store.read("etl_log_history", ETL_LOG)
-    batches = batches if batches is not None else store.read("etl_batch", ETL_BATCH)
-    logged = live.select("error_id").where(F.col("error_id").isNotNull())
-    fresh = distinct.join(logged, "error_id", "left_anti")
-    stamped = L.attach_batch_asof(fresh, batches)
+    history = store.read("etl_log_history", LIVE_LOG)
+    fresh = errors.dropDuplicates(["error_id"]).join(logged_error_ids(errors, live, history), "error_id", "left_anti")
+    stamped = L.attach_batch_asof(fresh, store.read("etl_batch", ETL_BATCH))
     shaped = L.format_errors(stamped, keep=["error_id", "ts", "batch_id"])
     numbered = L.assign_log_ids(shaped, ["ts", "error_id"], L.highest_log_id(live, history))
     rows = numbered.select(*L.LOG_COLUMNS, "error_id")
@@ -187,9 +193,12 @@ def check_log_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conformed, K.violations(conformed, LOG_CONTRACT, "log_id")
 
 
-def conform_etl_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broken declared rules of the archived log, one row per (log_id, rule)."""
-    return check_log_history(read_table(spark, tables_dir, "etl_log_history"))[1]
+def conform_etl_log_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Broken declared rules of the archived log, one row per (log_id, rule).
+    The conformed rows are stored as ``etl_log_history_conformed``."""
+    conformed, broken = check_log_history(read_table(spark, tables_dir, "etl_log_history"))
+    job_store(spark, "etl", store_root).replace("etl_log_history_conformed", conformed)
+    return broken
 
 
 CONFORM_ETL_LOG_HISTORY_SQL = """
@@ -205,7 +214,7 @@ SELECT DISTINCT log_id, rule FROM (
 def dedupe_log_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Keep one row per log_id in the history and store the repaired table."""
     store = job_store(spark, "etl", store_root, tables_dir, ["etl_log_history"])
-    repaired = store.read("etl_log_history", ETL_LOG).dropDuplicates(["log_id"])
+    repaired = store.read("etl_log_history", LIVE_LOG).dropDuplicates(["log_id"])
     store.replace("etl_log_history", repaired)
     return store.read("etl_log_history", ETL_LOG)
 

@@ -331,24 +331,34 @@ ORDER_LOCAL_TIMES_IANA_SQL = "SELECT record_id, " + ", ".join(
 ) + " FROM order_extract"
 
 
+KEYS_PER_HOUR = 360  # the key counts tens of seconds
+
+
 def join_shipments_to_timezone_table(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Look up each shipment's Eastern local minute in the stored time-zone table.
 
     A table already stored under ``store_root`` is reused; otherwise it is
-    built and stored first.  Only its key and the two Eastern columns are read
-    (column pruning at the scan).  The fact side keeps every row (left join on
-    the tens-of-seconds key, unique in the table); AQE chooses the join
-    strategy from runtime sizes and splits a minute holding a burst of shipments.
+    built and stored first.  Offsets change on whole hours only, so the table is
+    read as one row per UTC hour: its first and last minute and the local time
+    of the first.  That is 8,784 rows a year at most, small enough to broadcast,
+    and the shipments are joined where they are, without a shuffle.
     """
     from dimkit.plans.common import job_store
     from dimkit.plans.dimensions import build_timezone_table
 
     store = job_store(spark, "timezone", store_root)
     stored = store.read("timezone") if store.exists("timezone") else build_timezone_table(spark, tables_dir, store.root)
-    table = stored.select(F.col("utc_int").alias("_key"), "eastern_datetime", "eastern_current_offset")
+    def hour(key: str) -> F.Column:
+        return F.floor(F.col(key) / KEYS_PER_HOUR)
+
+    hours = stored.groupBy(hour("utc_int").alias("_hour")).agg(
+        F.min("utc_int").alias("_first"), F.max("utc_int").alias("_last"),
+        F.min("eastern_datetime").alias("_local"), F.first("eastern_current_offset").alias("eastern_current_offset"))
     facts = TZ.with_utc_key(orders(spark, tables_dir, "record_id", "shipped_utc"), "shipped_utc")
-    joined = facts.join(table, facts["utc_int"] == table["_key"], "left")
-    return joined.select("record_id", "utc_int", "eastern_datetime", "eastern_current_offset")
+    in_hour = (hour("utc_int") == F.col("_hour")) & F.col("utc_int").between(F.col("_first"), F.col("_last"))
+    since_first = F.make_dt_interval(secs=(F.col("utc_int") - F.col("_first")) * 10)
+    return facts.join(F.broadcast(hours), in_hour, "left").select(
+        "record_id", "utc_int", (F.col("_local") + since_first).alias("eastern_datetime"), "eastern_current_offset")
 
 
 JOIN_SHIPMENTS_TO_TIMEZONE_TABLE_SQL = """

@@ -1,8 +1,8 @@
 """Landing, validating and loading order extracts.
 
 * Ingest reads landed files with the declared schema (failing on a file that
-  disagrees), quarantines rows missing a required column, drops repeated
-  landings and appends to a staging table partitioned by landing date.  The
+  disagrees), stores rows missing a required column in ``order_quarantine``,
+  drops repeated landings and appends to a staging table partitioned by landing date.  The
   append is an anti join on (landing_date, record_id): a repeated landing has
   the same extracted_at, so only the staged partitions of the landing dates
   being loaded are read, and a rerun writes nothing twice.
@@ -48,28 +48,47 @@ def partition_values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
 
 
+STAGING = "order_staging"
+QUARANTINE = "order_quarantine"
 STAGING_SCHEMA = T.StructType(ORDER_EXTRACT.fields + [T.StructField(STAGING_PARTITION, T.DateType())])
 
 
-def ingest(landed: DataFrame, store: TableStore, table: str = "order_staging") -> tuple[int, DataFrame]:
-    """Append new distinct landings to the staging table.
+def stage_landings(landed: DataFrame, store: TableStore, table: str = STAGING) -> int:
+    """Append new distinct landings to the staging table; return how many.
 
-    Returns (number of rows appended, quarantined rows).  Rerunning over the
-    same input appends nothing.  The count compares the touched landing-date
-    partitions before and after the append, so no copy of the new rows is kept.
+    Rerunning over the same input appends nothing.  The count compares the
+    touched landing-date partitions before and after the append, so no copy of
+    the new rows is kept.
     """
-    good, quarantine = split_required(landed)
-    fresh = good.dropDuplicates(["record_id"]).withColumn(STAGING_PARTITION, F.to_date("extracted_at"))
-    dates = partition_values(fresh, STAGING_PARTITION)
+    dated = landed.withColumn(STAGING_PARTITION, F.to_date("extracted_at"))
+    day = F.col(STAGING_PARTITION)
+    days = partition_values(dated, STAGING_PARTITION)
 
     def touched() -> DataFrame:
-        return store.read(table, STAGING_SCHEMA).where(F.col(STAGING_PARTITION).isin(dates))
+        return store.read(table, STAGING_SCHEMA).where(day.isin(days) | day.isNull())
 
     before = touched().count()
-    new_rows = fresh.join(touched().select(STAGING_PARTITION, "record_id"), [STAGING_PARTITION, "record_id"], "left_anti")
+    staged = touched().select(day.alias("_day"), F.col("record_id").alias("_record"))
+    same = day.eqNullSafe(F.col("_day")) & F.col("record_id").eqNullSafe(F.col("_record"))
+    new_rows = dated.dropDuplicates(["record_id"]).join(staged, same, "left_anti")
     # cluster rows by landing date for few files per partition; AQE still splits a hot date
     store.append(table, new_rows.hint("rebalance", STAGING_PARTITION), partition_by=[STAGING_PARTITION])
-    return touched().count() - before, quarantine
+    return touched().count() - before
+
+
+def ingest(landed: DataFrame, store: TableStore, table: str = STAGING) -> tuple[int, DataFrame]:
+    """Stage landings that have every required column and store the others,
+    each distinct row once, in the table ``order_quarantine``.
+
+    Returns (number of rows staged, quarantined rows of this landing).
+    """
+    good, quarantine = split_required(landed)
+    store.append(QUARANTINE, quarantine.subtract(store.read(QUARANTINE, ORDER_EXTRACT)))
+    return stage_landings(good, store, table), quarantine
+
+
+def staged_orders(store: TableStore, table: str = STAGING) -> DataFrame:
+    return store.read(table, STAGING_SCHEMA).select(*ORDER_EXTRACT.fieldNames())
 
 
 def ingest_order_extract(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -77,7 +96,7 @@ def ingest_order_extract(spark: SparkSession, tables_dir: str, store_root: str |
     landed = read_declared(spark, table_path(tables_dir, "order_extract"), ORDER_EXTRACT)
     store = job_store(spark, "staging", store_root)
     ingest(landed, store)
-    return store.read("order_staging").select(*[f.name for f in ORDER_EXTRACT.fields])
+    return staged_orders(store)
 
 
 INGEST_ORDER_EXTRACT_SQL = """
@@ -104,10 +123,12 @@ def validate_orders(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return L.capture_errors(distinct, order_rules(), ["record_id"], F.col("extracted_at"), VALIDATION_SCRIPT)
 
 
-def capture_order_validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One error row per distinct (record_id, broken rule) of the landed orders."""
-    errors, _passing = L.capture_errors(read_table(spark, tables_dir, "order_extract"), order_rules(), ["record_id"],
-                                        F.col("extracted_at"), VALIDATION_SCRIPT)
+def capture_order_validation_errors(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """One error row per distinct (record_id, broken rule) of the landed orders.
+    Rows that break no rule are stored as they landed, in ``orders_passing``."""
+    errors, passing = L.capture_errors(read_table(spark, tables_dir, "order_extract"), order_rules(), ["record_id"],
+                                       F.col("extracted_at"), VALIDATION_SCRIPT)
+    job_store(spark, "validation", store_root).replace("orders_passing", passing)
     return errors.dropDuplicates(["record_id", "rule"])  # copies of a record are identical and break the same rules
 
 

@@ -102,9 +102,12 @@ def check_stage(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conformed, K.violations(conformed, REGISTRY_CONTRACT, "source_system_id")
 
 
-def conform_source_system_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broken declared rules of the staged registry rows."""
-    return check_stage(read_table(spark, tables_dir, "source_system_stage"))[1]
+def conform_source_system_stage(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Broken declared rules of the staged registry rows.  The conformed rows
+    are stored as ``source_system_stage_conformed``."""
+    conformed, broken = check_stage(read_table(spark, tables_dir, "source_system_stage"))
+    job_store(spark, "registry", store_root).replace("source_system_stage_conformed", conformed)
+    return broken
 
 
 CONFORM_SOURCE_SYSTEM_STAGE_SQL = """

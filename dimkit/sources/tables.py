@@ -6,8 +6,8 @@ tables folder.  Job state (calendars, registries, logs) lives in a
 A replace writes a new version and becomes visible only when Spark's commit
 has written its ``_SUCCESS`` marker, so a job stopped half-way never exposes a
 half-written table and a restart simply writes the version again.  Appends go
-into the current version; callers make them idempotent with an anti join on
-the table's key.
+into the current version, or beside a landed table that has none yet; callers
+make them idempotent with an anti join on the table's key.
 """
 
 from __future__ import annotations
@@ -16,8 +16,12 @@ import re
 import tempfile
 import uuid
 
+import pandas as pd
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dimkit.sources.schemas import TABLES
 
@@ -92,17 +96,39 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing when a file disagrees with it.
+    """Read Parquet with a declared schema, failing when any file disagrees with it.
 
     Every declared column must be present with the declared type; extra columns
-    are an error too.  Only file footers are read for the check.
+    are an error too.  Tasks read the footer of each file for the check.  A
+    folder without files is an empty table.
     """
-    found = spark.read.parquet(path).schema
+    table = spark.read.schema(schema).parquet(path)
+    files = table.inputFiles()
+    if files:
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        names = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+        wrong = names.mapInPandas(_files_unlike(schema), "file string, found string").limit(3).collect()
+        if wrong:
+            found = "; ".join(f"{r.file} has {r.found}" for r in wrong)
+            raise ValueError(f"{path} does not match its declared schema {schema.simpleString()}: {found}")
+    return table
+
+
+def _files_unlike(schema: T.StructType):
+    """A function for ``mapInPandas`` that keeps the files whose columns differ from ``schema``."""
     want = [(f.name, f.dataType) for f in schema.fields]
-    have = [(f.name, f.dataType) for f in found.fields]
-    if want != have:
-        raise ValueError(f"{path} does not match its declared schema: expected {want}, found {have}")
-    return spark.read.schema(schema).parquet(path)
+
+    def differing(frames):
+        for frame in frames:
+            rows = []
+            for file in frame["file"]:
+                filesystem, path = FileSystem.from_uri(file)
+                found = from_arrow_schema(read_schema(path, filesystem=filesystem), prefer_timestamp_ntz=True)
+                if [(f.name, f.dataType) for f in found.fields] != want:
+                    rows.append((file, found.simpleString()))
+            yield pd.DataFrame(rows, columns=["file", "found"])
+
+    return differing
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list[str] | None = None,
@@ -130,9 +156,9 @@ class TableStore:
     """Parquet tables under ``root``, replaced by writing numbered versions.
 
     With ``landed_dir`` and ``landed_names``, each named table the store has no
-    version of reads as the landed ``<name>.parquet`` there (read only): a
-    replace never copies it, and only the first append to it writes landed
-    rows plus new rows as version 1.
+    version of reads as the landed ``<name>.parquet`` there (read only) plus the
+    rows appended since, which are stored on their own.  A replace supersedes
+    both, so landed rows are never copied.
     """
 
     def __init__(self, spark: SparkSession, root: str, landed_dir: str | None = None,
@@ -152,6 +178,9 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _added_dir(self, name: str) -> str:
+        return f"{self._table_dir(name)}/added"
+
     def _complete_versions(self, name: str) -> list[int]:
         table_dir = self._table_dir(name)
         versions = []
@@ -171,24 +200,37 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None or self._landed_path(name) is not None
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """The current version (or the landed table); with ``schema``, a missing
         table reads as empty."""
-        path = self.current_path(name) or self._landed_path(name)
-        if path is None:
+        path = self.current_path(name)
+        if path is not None:
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
+        landed = self._landed_path(name)
+        if landed is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        if schema is None and path == self._landed_path(name) and name in TABLES:
-            schema = TABLES[name]
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        schema = schema or TABLES.get(name) or self.spark.read.parquet(landed).schema
+        table = self.spark.read.schema(schema).parquet(landed)
+        if path_exists(self.spark, self._added_dir(name)):
+            table = table.unionByName(self.spark.read.schema(schema).parquet(self._added_dir(name)))
+        return table
+
+    def _next_version_dir(self, name: str) -> str:
+        taken = [int(m.group(1)) for c in child_dirs(self.spark, self._table_dir(name)) if (m := _VERSION.match(c))]
+        return self._version_dir(name, (max(taken) + 1) if taken else 1)
+
+    def replace_sorted(self, name: str, df: DataFrame, sort_by: list[str]) -> int:
+        """Like :meth:`replace`, with rows in key order; returns the number of rows written."""
+        target = self._next_version_dir(name)
+        rows = write_table(df, target, "errorifexists", sort_by)
+        self._written.setdefault(name, []).append(target)
+        return rows
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current once committed."""
-        table_dir = self._table_dir(name)
-        taken = [int(m.group(1)) for c in child_dirs(self.spark, table_dir) if (m := _VERSION.match(c))]
-        target = self._version_dir(name, (max(taken) + 1) if taken else 1)
+        target = self._next_version_dir(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -211,12 +253,13 @@ class TableStore:
         return doomed
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Append rows to the current version (creating the table if needed)."""
+        """Append rows to the current version, or beside the landed table
+        (creating the table if there is neither).  Only ``df`` is written."""
         path = self.current_path(name)
         if path is None:
-            if self._landed_path(name) is not None:
-                df = self.read(name, df.schema).unionByName(df)
-            return self.replace(name, df, partition_by)
+            if self._landed_path(name) is None:
+                return self.replace(name, df, partition_by)
+            path = self._added_dir(name)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

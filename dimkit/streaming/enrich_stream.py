@@ -16,6 +16,8 @@ from dimkit.streaming.common import landed_stream, run_to_end
 OUTPUT = "order_enriched"
 OUTPUT_COLUMNS = ["record_id", "order_date", "yyyyfq", "is_business_day", "eastern_datetime"]
 PARTITION = "landing_month"
+OUTPUT_SCHEMA = ("record_id long, order_date date, yyyyfq string, is_business_day boolean, eastern_datetime timestamp_ntz, "
+                 "landing_month date")
 
 
 def enrich_orders(orders: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def enrich_orders_continuously(spark: SparkSession, landing_dir: str, holidays:
     def step(batch: DataFrame, _epoch: int) -> None:
         fresh = batch.dropDuplicates(["record_id"])
         enriched = enrich_orders(fresh, holidays)
-        if store.exists(OUTPUT):
-            done = store.read(OUTPUT).where(F.col(PARTITION).isin(partition_values(enriched, PARTITION)))
-            enriched = enriched.join(done.select(PARTITION, "record_id"), [PARTITION, "record_id"], "left_anti")
+        months = partition_values(batch.select(F.trunc(F.to_date("extracted_at"), "month").alias(PARTITION)), PARTITION)
+        done = store.read(OUTPUT, OUTPUT_SCHEMA).where(F.col(PARTITION).isin(months))
+        enriched = enriched.join(done.select(PARTITION, "record_id"), [PARTITION, "record_id"], "left_anti")
         store.append(OUTPUT, enriched.hint("rebalance", PARTITION), partition_by=[PARTITION])
 
     run_to_end(landed_stream(spark, landing_dir, "order_extract"), step, checkpoint)
@@ -51,7 +53,7 @@ def stream_orders_calendar_zone_enrich(spark: SparkSession, tables_dir: str, sto
     store = job_store(spark, "enrich", store_root)
     holidays = read_table(spark, tables_dir, "holiday")
     enrich_orders_continuously(spark, tables_dir, holidays, store, f"{store.root}/_checkpoints/enrich")
-    return store.read(OUTPUT).select(*OUTPUT_COLUMNS)
+    return store.read(OUTPUT, OUTPUT_SCHEMA).select(*OUTPUT_COLUMNS)
 
 
 STREAM_ORDERS_CALENDAR_ZONE_ENRICH_SQL = """

@@ -12,17 +12,16 @@ from dimkit.sources.tables import TableStore
 from dimkit.streaming.common import landed_stream, run_to_end
 
 
-def log_errors_continuously(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str,
-                            batches: DataFrame | None = None, history: DataFrame | None = None) -> None:
+def log_errors_continuously(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str) -> None:
     """Stream error events into the live log.
 
     Every micro-batch is logged with :func:`~dimkit.plans.etl_logging.log_errors`:
-    error ids already in the live log are skipped, so repeated deliveries and
+    error ids already in the live log or its history are skipped, so repeated deliveries and
     replayed micro-batches log nothing twice, and new ids always continue after
     the highest id stored.
     """
     def step(batch: DataFrame, _epoch: int) -> None:
-        log_errors(store, batch, batches, history)
+        log_errors(store, batch)
 
     run_to_end(landed_stream(spark, landing_dir, "error_event"), step, checkpoint)
 

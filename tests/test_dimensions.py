@@ -121,7 +121,7 @@ def test_resumable_timezone_build(spark, tmp_path):
     with pytest.raises(_Stop):
         DIM.build_timezone_table_resumable(spark, start, end, store, after_piece=stop_after_first)
     # a piece left half-written by a stop: files without Spark's commit marker
-    half = tmp_path / "wh" / "timezone_2011" / "v00000001"
+    half = tmp_path / "wh" / "timezone_20110101T000000_20120101T000000" / "v00000001"
     os.makedirs(half)
     full.limit(5).toPandas().to_parquet(half / "part-0.parquet")
     done = []
@@ -134,5 +134,30 @@ def test_resumable_timezone_build(spark, tmp_path):
     assert again == [] and rerun.count() == full.count()
 
 
+def test_resumed_timezone_build_follows_a_changed_range(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    start = dt.datetime(2011, 3, 1)
+    for days in (1, 2, 1):  # the range grows, then shrinks
+        built = DIM.build_timezone_table_resumable(spark, start, start + dt.timedelta(days=days), store)
+        fresh = TZ.timezone_dimension(spark, start, start + dt.timedelta(days=days))
+        assert built.count() == 1440 * days and built.exceptAll(fresh).count() == 0
+
+
+def test_calendar_reports_its_rows_and_refuses_nulls(spark, tables_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    DIM.build_calendar_day_shift(spark, tables_dir, str(tmp_path))
+    assert [tuple(r) for r in store.read("rows_written").collect()] == [("calendar", 365)]
+    with pytest.raises(Exception, match="full_date must not be NULL"):
+        DIM._store_calendar(store, spark.sql("select cast(null as date) full_date"), ["full_date"])
+    assert store.read("calendar").count() == 365
+
+
+def test_calendar_without_an_end_reaches_the_year_after_next(spark):
+    days = C.date_spine(spark, "2024-12-30", today="2025-06-15").collect()
+    assert (days[0][0], days[-1][0]) == (dt.date(2024, 12, 30), dt.date(2026, 12, 31))
+    assert C.date_dimension(spark, "2020-01-01", None, "2019-09-01").agg({"full_date": "max"}).first()[0] == dt.date(
+        dt.date.today().year + 1, 12, 31)
+
+
 def test_full_timezone_table_size(spark, tables_dir):
     assert DIM.build_timezone_table(spark, tables_dir).count() == 9_993_600

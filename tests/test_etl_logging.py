@@ -63,6 +63,7 @@ def test_rotation_keeps_ids_and_reruns_safely(spark, tmp_path):
     assert EL.log_errors(store, first).count() == 0  # rerun logs nothing twice
     EL.begin_batch(store, "b-1", dt.datetime(2024, 1, 1, 3))
     EL.begin_batch(store, "b-1", dt.datetime(2024, 1, 1, 3))  # rerun after a stop
+    assert EL.log_errors(store, first).count() == 0  # delivered again after the rotation
     later = _error(spark, [(12, dt.datetime(2024, 1, 1, 4), "s", None, 16, 1, 1, None, 1, "c")])
     rows = EL.log_errors(store, later).collect()
     assert [(r.log_id, r.batch_id) for r in rows] == [(3, "b-1")]

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from dimkit.operators import conform as K
 from dimkit.operators.keyed import KeyViolation
 from dimkit.plans import accounts as A
 from dimkit.plans import order_loading as OL
 from dimkit.plans import registry as R
 from dimkit.plans.etl_logging import STATE_TABLES
-from dimkit.sources.schemas import ETL_LOG
+from dimkit.sources.schemas import ETL_LOG, ORDER_EXTRACT
 from dimkit.sources.tables import TableStore, read_table, seed_store
 
 from conftest import compare_with_sql, data_root
@@ -64,6 +66,52 @@ def test_ingest_rerun_writes_nothing_twice(spark, small_dir, tmp_path):
     assert store.read("order_staging").count() == n == landed.select("record_id").distinct().count()
 
 
+# order rows made up for the tests below
+ORDER = dict(record_id=1, source_system_id=1, source_key="a", account_code="x", order_ms=1, amount=1.0, modified_ms=1,
+             extracted_at=dt.datetime(2024, 1, 2))
+
+
+def _orders(spark, *changes):
+    rows = [tuple((ORDER | change).get(name) for name in ORDER_EXTRACT.fieldNames()) for change in changes]
+    return spark.createDataFrame(rows, ORDER_EXTRACT)
+
+
+def test_ingest_stores_quarantined_rows_once(spark, tmp_path):
+    landed = _orders(spark, {}, {"record_id": 2, "source_key": None}, {"record_id": None}, {"record_id": None})
+    landed.write.parquet(f"{tmp_path}/in/order_extract.parquet")
+    for _ in range(2):
+        got = OL.ingest_order_extract(spark, f"{tmp_path}/in", f"{tmp_path}/wh").collect()
+        assert [r.record_id for r in got] == [1]
+        kept = TableStore(spark, f"{tmp_path}/wh").read(OL.QUARANTINE, ORDER_EXTRACT).collect()
+        assert sorted(str(r.record_id) for r in kept) == ["2", "None"]
+
+
+def test_ingest_checks_every_file(spark, tmp_path):
+    path = f"{tmp_path}/in/order_extract.parquet"
+    _orders(spark, {}).write.parquet(path)
+    _orders(spark, {"record_id": 2}).drop("amount").write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="does not match"):
+        OL.ingest_order_extract(spark, f"{tmp_path}/in", f"{tmp_path}/wh")
+
+
+def test_ingest_of_an_empty_landing(spark, tmp_path):
+    os.makedirs(tmp_path / "order_extract.parquet")
+    assert OL.ingest_order_extract(spark, str(tmp_path), f"{tmp_path}/wh").count() == 0
+
+
+def test_validation_stores_passing_rows(spark, tmp_path):
+    _orders(spark, {}, {"record_id": 2, "amount": None}).write.parquet(f"{tmp_path}/in/order_extract.parquet")
+    broken = OL.capture_order_validation_errors(spark, f"{tmp_path}/in", f"{tmp_path}/wh").collect()
+    assert [(r.record_id, r.rule) for r in broken] == [(2, "amount_missing")]
+    assert [r.record_id for r in TableStore(spark, f"{tmp_path}/wh").read("orders_passing").collect()] == [1]
+
+
+def test_failed_casts_are_reported(spark):
+    stage = spark.createDataFrame([("1", "true"), ("x", "true"), (None, "maybe")], "source_system_id string, is_production string")
+    got = K.failed_casts(stage, R.REGISTRY_CONTRACT, "source_system_id").collect()
+    assert sorted(map(str, map(tuple, got))) == ["('x', 'bad_value:source_system_id')", "(None, 'bad_value:is_production')"]
+
+
 def test_logged_load_reruns_without_duplicates(spark, tables_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     seed_store(spark, tables_dir, store, STATE_TABLES)
@@ -100,6 +148,7 @@ def test_store_reads_landed_tables_until_it_writes_them(spark, tables_dir, tmp_p
     store.replace("source_system", read_table(spark, tables_dir, "source_system").limit(3))
     assert store.read("source_system").count() == 3  # a replace supersedes the landed table
     extra = landed.limit(1).selectExpr("'made-up-batch' as batch_id", "batch_start_date", "batch_start_time")
-    store.append("etl_batch", extra)  # the first append writes landed rows plus the new row
+    store.append("etl_batch", extra)  # only the new row is written
+    assert spark.read.parquet(f"{tmp_path}/wh/etl_batch/added").count() == 1
     assert store.read("etl_batch").count() == landed.count() + 1
     assert read_table(spark, tables_dir, "etl_batch").count() == landed.count()

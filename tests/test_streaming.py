@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from dimkit.plans import accounts as A
 from dimkit.plans import etl_logging as EL
@@ -50,11 +51,20 @@ def test_order_landing_stream_restarts_and_redeliveries(spark, small_duck, tmp_p
     compare_with_sql(out, duck, landing_stream.STREAM_ORDER_EXTRACT_DEDUPE_SQL)
 
 
+def test_order_landing_stream_keeps_incomplete_rows(spark, tmp_path):
+    # order rows made up for this test
+    rows = spark.createDataFrame([(1,), (2,), (2,)], "record_id long").select(
+        *[F.col("record_id") if f.name == "record_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_EXTRACT.fields])
+    rows.write.parquet(f"{tmp_path}/in/order_extract.parquet")
+    for _ in range(2):
+        got = landing_stream.stream_order_extract_dedupe(spark, f"{tmp_path}/in", f"{tmp_path}/wh")
+        assert sorted(r.record_id for r in got.collect()) == [1, 2]
+
+
 def test_account_stream_any_order_equals_batch_upsert(spark, duck, tables_dir, tmp_path):
     landing = str(tmp_path / "landing")
     _land_in_pieces(duck, "account_update", landing, 4, "change_id", reverse=True, only=range(2))
     store = TableStore(spark, str(tmp_path / "wh"))
-    from pyspark.sql import functions as F
     start = read_table(spark, tables_dir, "account_master").withColumn(
         account_stream.APPLIED, F.lit(None).cast(account_stream.APPLIED_TYPE))
     store.replace("account_master", start)

@@ -9,6 +9,7 @@ whole DataFrames of errors instead of one error per call.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,11 @@ def attach_latest_batch(errors: DataFrame, batches: DataFrame, name: str = "batc
     return errors.withColumn(name, F.lit(latest_batch_id(batches)).cast("string"))
 
 
-def attach_batch_asof(errors: DataFrame, batches: DataFrame, ts_col: str = "ts", name: str = "batch_id") -> DataFrame:
+def attach_batch_asof(errors: DataFrame, batches: DataFrame, ts_col: str = "ts", name: str = "batch_id",
+                      last_day: date | None = None) -> DataFrame:
     """Stamp each row with the batch that was latest when it occurred: the
     greatest start at or before ``ts_col``, ties to the greatest batch_id."""
-    return attach_asof(errors, ts_col, with_batch_start(batches), "batch_start", "batch_id", name)
+    return attach_asof(errors, ts_col, with_batch_start(batches), "batch_start", "batch_id", name, last_day)
 
 
 def attach_batch(errors: DataFrame, batches: DataFrame, ts_col: str | None = None, has_batch: bool = True,

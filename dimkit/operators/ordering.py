@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,22 +81,21 @@ def mark_intervals(marks: DataFrame, time_col: str, value_col: str) -> DataFrame
 
 
 def attach_asof(events: DataFrame, ts_col: str, marks: DataFrame, time_col: str, value_col: str,
-                out_col: str) -> DataFrame:
+                out_col: str, last_day: date | None = None) -> DataFrame:
     """Add ``out_col``: the ``value_col`` of the latest mark with time <= the
     event's ``ts_col`` (ties on time to the greatest value); NULL when none.
+    ``last_day`` is the last day of any event, found by a pass over them if not given.
 
     Every event row is kept exactly once.  Intervals are expanded to one row
     per day they cover, and the join is an equi-join on the day plus a range
     condition, so no event is compared with more than the few marks of its day.
     """
     intervals = mark_intervals(marks, time_col, value_col)
-    horizon = events.agg(F.max(F.to_date(ts_col)).alias("h")).first()["h"]
-    last_day = F.to_date(F.col("_end"))
-    if horizon is not None:
-        last_day = F.coalesce(last_day, F.lit(horizon))
-    last_day = F.greatest(F.to_date("_start"), F.coalesce(last_day, F.to_date("_start")))
+    horizon = last_day or events.agg(F.max(F.to_date(ts_col)).alias("h")).first()["h"]
+    until = F.coalesce(F.to_date("_end"), F.lit(horizon).cast("date"), F.to_date("_start"))
+    until = F.greatest(F.to_date("_start"), until)
     per_day = intervals.select(
-        F.explode(F.sequence(F.to_date("_start"), last_day)).alias("_iday"), "_start", "_end", "_value"
+        F.explode(F.sequence(F.to_date("_start"), until)).alias("_iday"), "_start", "_end", "_value"
     )
     ev = events.withColumn("_eday", F.to_date(ts_col))
     ts = F.col(ts_col)

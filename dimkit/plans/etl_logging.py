@@ -51,12 +51,11 @@ def begin_batch(store: TableStore, batch_id: str, now: _dt.datetime) -> None:
     store.replace("etl_log", spark.createDataFrame([], LIVE_LOG))
 
 
-def logged_error_ids(errors: DataFrame, *logs: DataFrame) -> DataFrame:
-    """Ids of the errors that the logs hold.  A redelivered error keeps its
-    time, so only log rows of the days that ``errors`` cover are looked at."""
-    days = errors.agg(F.min(F.to_date("ts")).alias("first"), F.max(F.to_date("ts")).alias("last")).first()
+def logged_error_ids(first: _dt.date | None, last: _dt.date | None, *logs: DataFrame) -> DataFrame:
+    """Ids of the errors that the logs hold for the days from ``first`` to
+    ``last``, and of those without a time."""
     day = F.col("log_created_date")
-    covered = F.col("error_id").isNotNull() & (day.between(days["first"], days["last"]) | day.isNull())
+    covered = F.col("error_id").isNotNull() & (day.between(first, last) | day.isNull())
     found = [log.where(covered).select("error_id") for log in logs]
     return reduce(DataFrame.unionByName, found)
 
@@ -70,8 +69,10 @@ def log_errors(store: TableStore, errors: DataFrame) -> DataFrame:
     """
     live = store.read("etl_log", LIVE_LOG)
     history = store.read("etl_log_history", LIVE_LOG)
-    fresh = errors.dropDuplicates(["error_id"]).join(logged_error_ids(errors, live, history), "error_id", "left_anti")
-    stamped = L.attach_batch_asof(fresh, store.read("etl_batch", ETL_BATCH))
+    # a redelivered error keeps its time, so the days of these errors are all that the logs are searched for
+    first, last = errors.agg(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).first()
+    fresh = errors.dropDuplicates(["error_id"]).join(logged_error_ids(first, last, live, history), "error_id", "left_anti")
+    stamped = L.attach_batch_asof(fresh, store.read("etl_batch", ETL_BATCH), last_day=last)
     shaped = L.format_errors(stamped, keep=["error_id", "ts", "batch_id"])
     numbered = L.assign_log_ids(shaped, ["ts", "error_id"], L.highest_log_id(live, history))
     rows = numbered.select(*L.LOG_COLUMNS, "error_id")

@@ -28,3 +28,15 @@ def error_message(
         F.lit(" ; ErrorMessage - "), message,
     )
     return F.when(severity > 0, text)
+
+
+# the labels of a five-field message in their order, each at its first place after the one before
+FIVE_FIELDS = (r"(?s)^ErrorNumber - (.*?) ; ErrorState - .*? ; ErrorProcedure - (.*?)"
+               r" ; ErrorLine -.*? ; ErrorMessage - ")
+
+
+def number_and_procedure(message: Column) -> tuple[Column, Column]:
+    """The error number and procedure as written in a five-field log message;
+    NULL where empty, and both NULL for text of any other form."""
+    number, procedure = (F.nullif(F.regexp_extract(message, FIVE_FIELDS, group), F.lit("")) for group in (1, 2))
+    return number, procedure

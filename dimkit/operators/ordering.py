@@ -11,6 +11,8 @@
 * :func:`attach_asof` stamps events with the latest mark at or before them
   by joining on the event's day against mark intervals expanded per day; AQE
   picks broadcast or sort-merge from runtime sizes and splits skewed days.
+* :func:`attach_latest_per_key` does the same among the marks of the event's
+  own key, splitting a key that holds much of the data over slices of time.
 """
 
 from __future__ import annotations
@@ -51,9 +53,10 @@ def assign_sequence(df: DataFrame, order_by: Sequence[str | Column], first: int,
 
 
 def with_next_in_order(df: DataFrame, order_by: Sequence[str], carry: Sequence[str], bucket: Column,
-                       prefix: str = "next_") -> DataFrame:
+                       prefix: str = "next_", keys: Sequence[str] = ()) -> DataFrame:
     """Add ``prefix + c`` for each column in ``order_by`` and ``carry``: the
     values of the following row in ``order_by`` order (NULL for the last row).
+    With ``keys``, which may not be NULL, the following row of the same keys.
 
     ``bucket`` must be non-decreasing in that order (for example the date of
     the first order column); rows are windowed per bucket, and a bucket's last
@@ -62,12 +65,12 @@ def with_next_in_order(df: DataFrame, order_by: Sequence[str], carry: Sequence[s
     fields = list(dict.fromkeys([*order_by, *carry]))
     packed = F.struct(*[F.col(c) for c in fields])
     b = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy("_bucket").orderBy(*order_by)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
     with_lead = b.withColumn("_next", F.lead(packed).over(within))
-    heads = b.groupBy("_bucket").agg(F.min(packed).alias("_head"))
-    across = Window.orderBy("_bucket")
-    next_heads = heads.select("_bucket", F.lead("_head").over(across).alias("_next_head"))
-    joined = with_lead.join(next_heads, "_bucket", "left")
+    heads = b.groupBy(*keys, "_bucket").agg(F.min(packed).alias("_head"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    next_heads = heads.select(*keys, "_bucket", F.lead("_head").over(across).alias("_next_head"))
+    joined = with_lead.join(next_heads, [*keys, "_bucket"], "left")
     nxt = F.coalesce(F.col("_next"), F.col("_next_head"))
     return joined.select(*df.columns, *[nxt[c].alias(f"{prefix}{c}") for c in fields])
 
@@ -105,3 +108,33 @@ def attach_asof(events: DataFrame, ts_col: str, marks: DataFrame, time_col: str,
         & (F.col("_end").isNull() | (ts < F.col("_end")))
     )
     return ev.join(per_day, cond, "left").select(*events.columns, F.col("_value").alias(out_col))
+
+
+DAY_MS = 86_400_000
+
+
+def attach_latest_per_key(events: DataFrame, marks: DataFrame, keys: Sequence[str], ts_col: str, mark_col: str,
+                          out_col: str, slice_width: int = DAY_MS) -> DataFrame:
+    """Add ``out_col``: the greatest ``mark_col`` at or before the event's
+    ``ts_col`` among the marks with the same ``keys``; NULL when there is none,
+    or when a key or ``ts_col`` is NULL.  Both times are whole numbers.
+
+    Events and marks of a key are ordered within slices of time, each of which
+    also takes the last mark of the slices before it.  A key with a large share
+    of all rows is thus spread over as many tasks as it has slices.
+    """
+    keys = list(keys)
+    # events without a time match nothing; their hash spreads them
+    untimed = F.lit(1 << 60) + F.pmod(F.xxhash64(*events.columns), F.lit(1024))
+    rows = events.select("*", F.col(ts_col).alias("_t"), F.lit(None).cast("long").alias("_mark"), F.lit(True).alias("_event"))
+    rows = rows.withColumn("_slice", F.coalesce(F.floor(F.col("_t") / F.lit(slice_width)), untimed))
+    marked = marks.select(*keys, F.col(mark_col).alias("_t"), F.col(mark_col).alias("_mark"), F.lit(False).alias("_event"),
+                          F.floor(F.col(mark_col) / F.lit(slice_width)).alias("_slice"))
+    both = rows.unionByName(marked, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_slice").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stamped = both.withColumn("_here", F.max("_mark").over(within)).where("_event")
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy(*keys, "_slice").agg(F.max("_mark").alias("_last")).select(
+        *keys, "_slice", F.max("_last").over(earlier).alias("_before"))
+    latest = F.when(F.col("_t").isNotNull(), F.coalesce("_here", "_before"))
+    return stamped.join(carried, [*keys, "_slice"], "left").select(*events.columns, latest.alias(out_col))

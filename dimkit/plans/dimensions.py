@@ -73,6 +73,49 @@ def build_calendar_day_shift(spark: SparkSession, tables_dir: str, store_root: s
     return _store_calendar(job_store(spark, "calendar", store_root), cal, C.DAY_SHIFT_COLUMNS)
 
 
+def calendar_of_day(spark: SparkSession, holidays: DataFrame, run_day: _dt.date) -> DataFrame:
+    """The classic calendar as a run on ``run_day`` builds it: to the end of the
+    following year, with the holidays entered by then."""
+    known = holidays.where(F.to_date("created_date") <= F.lit(run_day))
+    return C.date_dimension(spark, "2011-01-01", _dt.date(run_day.year + 2, 1, 1), "2010-09-01", known)
+
+
+def roll_calendar(store: TableStore, holidays: DataFrame, run_day: _dt.date) -> DataFrame:
+    """Replace the stored calendar by that of ``run_day``; return the days whose
+    rows were added or changed, with their new holiday and business-day flags."""
+    old = store.read("calendar").select("full_date", F.struct(*C.CLASSIC_COLUMNS).alias("_old"))
+    new = _store_calendar(store, calendar_of_day(store.spark, holidays, run_day), C.CLASSIC_COLUMNS)
+    compared = new.withColumn("_new", F.struct(*C.CLASSIC_COLUMNS)).join(old, "full_date", "left")
+    return compared.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(
+        "full_date", F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"),
+        "is_holiday", "is_business_day")
+
+
+def roll_calendar_forward(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                          run_day: _dt.date = _dt.date(2027, 1, 1),
+                          first_run_day: _dt.date = _dt.date(2025, 6, 30)) -> DataFrame:
+    """Bring the stored calendar up to ``run_day`` and list the days that tables
+    built on it must recompute.  A store without a calendar starts with that of
+    ``first_run_day``."""
+    store = job_store(spark, "calendar", store_root)
+    holidays = _holidays_or_empty(spark, tables_dir)
+    if not store.exists("calendar"):
+        _store_calendar(store, calendar_of_day(spark, holidays, first_run_day), C.CLASSIC_COLUMNS)
+    return roll_calendar(store, holidays, run_day)
+
+
+# dates after the first calendar's end are new; before it, only the holidays entered between the two runs change a day
+ROLL_CALENDAR_FORWARD_SQL = """
+WITH days AS (SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '2011-01-01', DATE '2028-12-31', INTERVAL 1 DAY) t(g)),
+h AS (SELECT CAST(observed_date AS DATE) AS d, min(CAST(created_date AS DATE)) AS known FROM holiday GROUP BY 1)
+SELECT d AS full_date, CASE WHEN d > DATE '2026-12-31' THEN 'added' ELSE 'changed' END AS change,
+       coalesce(known <= DATE '2027-01-01', false) AS is_holiday,
+       isodow(d) <= 5 AND NOT coalesce(known <= DATE '2027-01-01', false) AS is_business_day
+FROM days LEFT JOIN h USING (d)
+WHERE d > DATE '2026-12-31' OR (known > DATE '2025-06-30' AND known <= DATE '2027-01-01')
+"""
+
+
 def calendar_sql(start: str, end_exclusive: str, *, shift: str, week: str, sunday: int, abbrev: str,
                  labels: str, sequential: bool, placeholder: bool) -> str:
     """DuckDB statement of a calendar build, for checking the Spark builders."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimkit.functions import dates as D
+from dimkit.functions import logtext
 from dimkit.functions import times as TM
 from dimkit.operators import conform as K
 from dimkit.operators import etl_log as L
@@ -256,6 +257,34 @@ GROUP BY script_name, error_level
 """
 
 
+def recurring_log_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged errors per error number and procedure, read back from the message
+    texts of both logs, with the batches and the days they span.
+
+    Messages of another form count under NULL for both.
+    """
+    cols = ["log_id", "batch_id", "message", "log_created_date"]
+    both = read_table(spark, tables_dir, "etl_log").select(*cols).unionByName(
+        read_table(spark, tables_dir, "etl_log_history").select(*cols))
+    number, procedure = logtext.number_and_procedure(F.col("message"))
+    return (both.where(F.col("message").isNotNull())
+                .groupBy(number.alias("error_number"), procedure.alias("error_procedure"))
+                .agg(F.countDistinct("log_id").alias("entry_count"), F.countDistinct("batch_id").alias("batch_count"),
+                     F.min("log_created_date").alias("first_date"), F.max("log_created_date").alias("last_date")))
+
+
+RECURRING_LOG_ERRORS_SQL = r"""
+WITH entries AS (
+  SELECT log_id, batch_id, log_created_date,
+         regexp_extract(message, '^ErrorNumber - (.*?) ; ErrorState - .*? ; ErrorProcedure - (.*?) ; ErrorLine -.*? ; ErrorMessage - ',
+                        ['n', 'p'], 's') AS parts
+  FROM (SELECT * FROM etl_log UNION ALL SELECT * FROM etl_log_history) WHERE message IS NOT NULL)
+SELECT nullif(parts.n, '') AS error_number, nullif(parts.p, '') AS error_procedure, count(DISTINCT log_id) AS entry_count,
+       count(DISTINCT batch_id) AS batch_count, min(log_created_date) AS first_date, max(log_created_date) AS last_date
+FROM entries GROUP BY 1, 2
+"""
+
+
 def batch_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each batch's successor (by start, then batch_id) and the gap in microseconds."""
     batches = L.with_batch_start(read_table(spark, tables_dir, "etl_batch"))

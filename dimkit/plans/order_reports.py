@@ -141,6 +141,52 @@ FROM m
 """
 
 
+def fiscal_month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per fiscal month as known when the month closed and as known now.
+
+    Fiscal months are calendar months and close as these end, so what was known
+    of an order changes once a month at most: by its latest version among those
+    landed so far.  Versions are reduced to one per order and landing month
+    first; the window then holds a row per month at most, however often an order lands.
+    """
+    key = ["source_system_id", "source_key"]
+    df = orders(spark, tables_dir, *key, "record_id", "modified_ms", "order_date", "amount", "extracted_at")
+    per_month = df.groupBy(*key, F.trunc("extracted_at", "month").alias("landed")).agg(
+        F.max(F.struct("modified_ms", "record_id", "order_date", "amount")).alias("latest"))
+    in_time = Window.partitionBy(*key).orderBy("landed")
+    known = per_month.select(F.max("latest").over(in_time).alias("v"), "landed", F.lead("landed").over(in_time).alias("until"))
+    month = F.trunc("v.order_date", "month")
+    is_last = F.col("until").isNull()
+    at_close = (month >= F.col("landed")) & (is_last | (month < F.col("until")))
+    counted = known.select(F.col("v.order_date").alias("order_date"), F.col("v.amount").alias("amount"),
+                           is_last.alias("now"), at_close.alias("at_close")).where("order_date is not null and (now or at_close)")
+
+    def revenue(flag):
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("amount"))), F.lit(0.0))
+
+    return counted.groupBy(*_fiscal_month(F.col("order_date"))).agg(
+        F.count_if("at_close").alias("order_count_at_close"), F.count_if("now").alias("order_count"),
+        revenue("at_close").alias("revenue_at_close"), revenue("now").alias("revenue"))
+
+
+FISCAL_MONTH_RESTATEMENTS_SQL = f"""
+WITH {_LATEST_SQL},
+months AS (SELECT DISTINCT date_trunc('month', order_date) AS m FROM order_extract WHERE order_date IS NOT NULL),
+closed AS (
+  SELECT m, max(ROW(modified_ms, record_id, order_date, amount)) AS v
+  FROM months JOIN order_extract ON extracted_at < m + INTERVAL 1 MONTH
+  GROUP BY m, source_system_id, source_key),
+counted AS (
+  SELECT m, 1 AS closed, 0 AS now, struct_extract(v, 4) AS amount FROM closed
+  WHERE date_trunc('month', struct_extract(v, 3)) = m
+  UNION ALL SELECT date_trunc('month', order_date), 0, 1, amount FROM latest WHERE order_date IS NOT NULL)
+SELECT CAST(year(m + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_year, CAST(month(m + INTERVAL 4 MONTH) AS INTEGER) AS fiscal_month_of_year,
+       CAST(sum(closed) AS BIGINT) AS order_count_at_close, CAST(sum(now) AS BIGINT) AS order_count,
+       coalesce(sum(amount) FILTER (closed = 1), 0) AS revenue_at_close, coalesce(sum(amount) FILTER (now = 1), 0) AS revenue
+FROM counted GROUP BY m
+"""
+
+
 def orders_per_business_day_by_fiscal_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business-day orders, business days and their ratio per fiscal month.
 

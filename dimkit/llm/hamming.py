@@ -61,21 +61,29 @@ def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
-def _search(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
+Close = Callable[[np.ndarray], np.ndarray]
+
+
+def within(distance: int) -> Close:
+    """Whether so few bits are set in the differing bits of pairs of fingerprints."""
+    return lambda bits: np.bitwise_count(bits) <= distance
+
+
+def _search(prints: np.ndarray, close: Close) -> Iterator[tuple[int, int]]:
     """A spanning tree of each group of close fingerprints, as pairs of positions."""
     rest = np.arange(len(prints))
     while len(rest):
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             i = front.pop()
-            near = np.bitwise_count(prints[rest] ^ prints[i]) <= distance
+            near = close(prints[rest] ^ prints[i])
             if near.any():
                 found, rest = rest[near], rest[~near]
                 front.extend(found)
                 yield from ((i, j) for j in found)
 
 
-def _linked(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _linked(keys: np.ndarray, prints: np.ndarray, close: Close) -> tuple[np.ndarray, np.ndarray]:
     """Links among rows sorted by key.  A row linked to itself marks a bucket that is too large to search."""
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
@@ -86,7 +94,7 @@ def _linked(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.nda
         left = left[keys[left] == keys[left + step]]
         if not len(left):
             break
-        near = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= distance]
+        near = left[close(prints[left] ^ prints[left + step])]
         a.append(near)
         b.append(near + step)
     for start, size in zip(starts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
@@ -95,19 +103,19 @@ def _linked(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np.nda
             b.append(a[-1])
         elif size <= MIDDLE:
             own = prints[start:start + size]
-            i, j = np.nonzero(np.bitwise_count(own[:, None] ^ own) <= distance)
+            i, j = np.nonzero(close(own[:, None] ^ own))
             a.append(start + i[i < j])
             b.append(start + j[i < j])
-        elif pairs := list(_search(prints[start:start + size], distance)):
+        elif pairs := list(_search(prints[start:start + size], close)):
             pairs = np.array(pairs) + start
             a.append(pairs[:, 0])
             b.append(pairs[:, 1])
     return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, np.int64),) * 2
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+def _bucket_links(batches: Iterator[pa.RecordBatch], close: Close) -> Iterator[pa.RecordBatch]:
     def links(keys, prints):
-        a, b = _linked(keys, prints, distance)
+        a, b = _linked(keys, prints, close)
         crowded = np.unique(prints[a[a == b]])
         nodes, at = np.unique(prints[np.r_[a, b]], return_inverse=True)
         roots = nodes[local_roots(at[:len(a)], at[len(a):], len(nodes))]
@@ -133,11 +141,12 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[
         yield links(*(np.concatenate(x) for x in zip(*held)))
 
 
-def hamming_links(prints: DataFrame, distance: int, masks: list[int]) -> DataFrame:
+def hamming_links(prints: DataFrame, distance: int, masks: list[int], close: Close | None = None) -> DataFrame:
     """Links (``node``, ``root``) that connect all fingerprints within ``distance`` bits, an even number.
 
     ``prints`` has one column of distinct 64-bit integers, any two of which within the distance agree on one of
-    ``masks``.  Fingerprints of crowded buckets are linked exactly too: two of them within the distance share a
+    ``masks``.  ``close`` tells which differences of two that meet are within the distance; by default it counts
+    their bits.  Fingerprints of crowded buckets are linked exactly too: two of them within the distance share a
     neighbour half-way, so each names its neighbours, and those who name the same one are linked to the smallest.
     """
     if distance % 2:
@@ -146,7 +155,7 @@ def hamming_links(prints: DataFrame, distance: int, masks: list[int]) -> DataFra
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = prints.select(own.alias("print"), F.explode(F.array(*(own.bitwiseAND(F.lit(m)) for m in signed))).alias("key"))
     found = checkpointed(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
-        lambda batches: _bucket_links(batches, distance), "node long, root long"))
+        lambda batches: _bucket_links(batches, close or within(distance)), "node long, root long"))
     crowded = found.where("node = root").select("node").distinct()
     return found.where("node != root").unionByName(neighbour_links(crowded, distance))
 

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from dimkit.llm.batches import utf8, with_columns
 from dimkit.llm.components import connected_components
-from dimkit.llm.hamming import agreeing_masks, hamming_links
+from dimkit.llm.hamming import Close, agreeing_masks, hamming_links, within
 from dimkit.llm.storage import checkpointed
 
 SHINGLE_WORDS = 4
@@ -74,6 +74,27 @@ def _byte_blocks(n: int) -> list[int]:
     return [0xFF << 8 * i for i in range(n)]
 
 
+_LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
+
+
+def common_bytes(bits: np.ndarray) -> np.ndarray:
+    """In how many of their eight bytes pairs of fingerprints agree, given their differing bits."""
+    differing = (((bits & _LOW_BITS) + _LOW_BITS) | bits) & ~_LOW_BITS  # the highest bit of each byte that differs
+    return 8 - np.bitwise_count(differing)
+
+
+def tallied_within(distance: int) -> Close:
+    """Pairs that share as many bytes as the distance guarantees, verified by their distance."""
+    least, near = 8 - distance, within(distance)
+
+    def close(bits: np.ndarray) -> np.ndarray:
+        kept = common_bytes(bits) >= least
+        kept[kept] = near(bits[kept])
+        return kept
+
+    return close
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                     distance: int = DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``simhash`` and ``component_id``, the smallest id in its group.
@@ -87,7 +108,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           .drop("__text"))
     groups = checkpointed(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")))
     masks = agreeing_masks(_byte_blocks, distance, groups.count(), load=16)
-    roots = connected_components(hamming_links(groups.select("simhash"), distance, masks))
+    roots = connected_components(hamming_links(groups.select("simhash"), distance, masks, tallied_within(distance)))
     roots = groups.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "first", F.coalesce("root", "simhash").alias("root"))
     lowest = roots.groupBy("root").agg(F.min("first").alias("component_id"))

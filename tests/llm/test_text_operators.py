@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,6 +48,12 @@ def test_decontamination_marks_whole_shared_spans(texts, spark, block_bytes):
     assert found[90].n_words == found[91].n_words == 0
 
 
+def test_common_bytes_are_tallied():
+    pick = random.Random(1)
+    pairs = [sum(pick.choice([0, 0, 1, 128, 255, pick.randrange(256)]) << 8 * i for i in range(8)) for _ in range(500)]
+    assert simhash.common_bytes(np.array(pairs, np.uint64)).tolist() == [p.to_bytes(8).count(0) for p in pairs]
+
+
 def test_near_duplicates_match_all_pairs(texts):
     rows = [*ODD, *((i, prose(i % 12, 200) + (" more" if i > 20 else "")) for i in range(36))]
     found = simhash.near_duplicates(texts(rows)).collect()

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -95,6 +95,16 @@ def tallied_within(distance: int) -> Close:
     return close
 
 
+def _firsts(prints: DataFrame, key: Column, distance: int) -> DataFrame:
+    """For each ``simhash`` the smallest ``key`` in its group of near copies, as ``first``."""
+    groups = checkpointed(prints.groupBy("simhash").agg(F.min(key).alias("own")))
+    masks = agreeing_masks(_byte_blocks, distance, groups.count(), load=16)
+    roots = connected_components(hamming_links(groups.select("simhash"), distance, masks, tallied_within(distance)))
+    roots = groups.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
+        "simhash", "own", F.coalesce("root", "simhash").alias("root"))
+    return roots.join(roots.groupBy("root").agg(F.min("own").alias("first")), "root").select("simhash", "first")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                     distance: int = DISTANCE) -> DataFrame:
     """One row per document: ``doc_id``, ``simhash`` and ``component_id``, the smallest id in its group.
@@ -106,25 +116,24 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     prints = checkpointed(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("__text")), "__text", size)
                           .drop("__text"))
-    groups = checkpointed(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")))
-    masks = agreeing_masks(_byte_blocks, distance, groups.count(), load=16)
-    roots = connected_components(hamming_links(groups.select("simhash"), distance, masks, tallied_within(distance)))
-    roots = groups.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", "first", F.coalesce("root", "simhash").alias("root"))
-    lowest = roots.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(roots.join(lowest, "root").select("simhash", "component_id"), "simhash", "left").select(
-        "doc_id", "simhash", "component_id")
+    firsts = _firsts(prints, F.col("doc_id"), distance).withColumnRenamed("first", "component_id")
+    return prints.join(firsts, "simhash", "left").select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                          distance: int = DISTANCE) -> DataFrame:
-    """Keep the document with the smallest id of each group; of rows that share an id, one stays.
+    """Keep one document of each group: that with the smallest id, and of several with this id the smallest digest.
 
-    Rows without an id are kept only where no member of their group has one, and one of them in all.
+    Ids need not be unique or known: documents that are no near copies all stay, whatever their ids.  One without an
+    id is kept only where no member of its group has one.
     """
-    kept = near_duplicates(docs, doc_id, text, size, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keys = kept.select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(keys, docs[doc_id].eqNullSafe(keys["__kept"]), "left_semi").dropDuplicates([doc_id])
+    digest = F.unhex(F.md5(text))
+    keyed = docs.select(F.col(doc_id).alias("id"), digest.alias("digest"), F.col(text).alias("__text"))
+    prints = with_fingerprint(keyed, "__text", size).select("simhash", F.struct(F.col("id").isNull().alias("unknown"), "id", "digest").alias("key"))
+    kept = _firsts(prints, F.col("key"), distance).select(F.col("first.id").alias("__id"), F.col("first.digest").alias("__kept")).distinct()
+    own = docs.withColumn("__digest", digest)
+    same = own[doc_id].eqNullSafe(kept["__id"]) & own["__digest"].eqNullSafe(kept["__kept"])
+    return own.join(kept, same, "left_semi").dropDuplicates([doc_id, "__digest"]).drop("__digest")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,12 @@ def test_near_duplicates_match_all_pairs(texts):
         assert row.component_id == min((i for i in groups[r] if i is not None), default=None)
 
 
+def test_near_duplicates_are_dropped_by_text_not_by_id(texts):
+    rows = [(None, prose(i, 200)) for i in range(5)] + [(7, prose(i, 200)) for i in range(4, 9)] + [(7, prose(8, 200)), (9, prose(8, 200))]
+    found = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(texts(rows)).collect()]
+    assert sorted(found, key=str) == sorted([(None if i < 4 else 7, prose(i, 200)) for i in range(9)], key=str)
+
+
 def test_toxicity_learns_a_lexicon(texts, spark):
     rows = [(i, prose(i, 40) + (" you grubworm" if i % 4 == 0 else "")) for i in range(200)]  # an invented insult
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)] + [(None, 1), (3, None)], "doc_id long, toxic int")

@@ -107,6 +107,20 @@ def test_repeated_lines_keep_one_occurrence(texts):
     assert lines.similar("kitten sitting", "kitten fitting") and not lines.similar("kitten", "mitten s")
 
 
+def test_edited_lines_are_found(texts):
+    pick, rows = random.Random(3), []
+    for i in range(240):
+        words = [pick.choice(WORDS) + pick.choice(WORDS) for _ in range((8, 10, 20, 30, 80, 200)[i % 6])]
+        edited = list(words)
+        for at in pick.sample(range(len(words)), max(1, len(words) // 10)):
+            edited[at] = pick.choice(WORDS) + pick.choice(WORDS)
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(edited))]
+    texts_by_id = dict(rows)
+    close = {i for i in range(240) if lines.similar(texts_by_id[i], texts_by_id[1000 + i])}
+    found = {r.doc_id for r in lines.drop_repeated_lines(texts(rows)).where("removed_lines = 1").collect()}
+    assert len(close) > 200 and found <= {1000 + i for i in close} and len(found) >= 0.98 * len(close)
+
+
 def test_archives_round_trip_and_reject_damage(spark, tmp_path):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", prose(i % 40, 80)) for i in range(90)] + [(99, None, None)],
                                   "page_id long, url string, html string").repartition(2)

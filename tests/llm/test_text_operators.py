@@ -103,10 +103,16 @@ def test_repeated_lines_keep_one_occurrence(texts):
     rows = [*ODD, (1, f"{line}\n{short}\n{prose(9, 20)}"), (2, f"{prose(10, 20)}\n{line.upper()}!\n{short}"), (3, line), (3, line)]
     found = {r.doc_id: r for r in lines.drop_repeated_lines(texts(rows)).collect()}
     assert found[1].text == rows[6][1] and found[1].removed_lines == 0
-    assert found[2].text == f"{prose(10, 20)}\n{short}" and found[3].text == "" and found[90].text is None
+    assert found[2].text == prose(10, 20) and found[3].text == "" and found[90].text is None
     assert lines.similar("kitten sitting", "kitten fitting") and not lines.similar("kitten", "mitten s")
 
 
+def test_equal_lines_of_any_length_are_removed(texts):
+    rows = [(1, "All rights reserved.\n\n* * *\nmore"), (2, "one\n\n* * *\nall rights reserved\n---"), (3, "More\n\ntwo\n---")]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(texts(rows)).collect()}
+    assert found == {1: rows[0][1], 2: "one\n\n---", 3: "\ntwo"}
+
+
 def test_edited_lines_are_found(texts):
     pick, rows = random.Random(3), []
     for i in range(240):

@@ -8,6 +8,7 @@ for the other, over some rounds; their calibrated scores are then combined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +19,15 @@ from xxhash import xxh32_intdigest
 
 from dimkit.llm.batches import texts, utf8, with_columns
 from dimkit.llm.hashing import words
-from dimkit.llm.models import fit_logistic, predict_logistic
+from dimkit.llm.models import class_sums, fit_logistic, newton_step, predict_logistic
+from dimkit.llm.storage import stored
 
-#: Labelled documents, and unlabelled ones, that the classifiers are trained on, at most.
-LABELLED_ROWS, UNLABELLED_ROWS = 8000, 8000
-ROUNDS = 5
-#: Documents of each class that a classifier labels for the other in a round, and how sure it has to be.
-SHARED_ROWS, SURE = 200, 0.95
+#: Labelled documents that the classifiers are trained on, at most.  Unlabelled ones all take part.
+LABELLED_ROWS = 8000
+#: Rounds, and Newton steps in each at most.
+ROUNDS, STEPS = 5, 25
+#: How sure a classifier has to be of a document to label it for the other.
+SURE = 0.95
 
 # Kinds of bytes: lower case, upper case, digits, blanks, line ends, other bytes, and signs by themselves or in groups.
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:", "!?", "'\"",
@@ -81,29 +84,37 @@ def _margins(model: Model, *views: np.ndarray) -> np.ndarray:
     return np.stack([np.clip(v @ b[:-1] + b[-1], -10, 10) for v, b in zip(views, model)], axis=1)
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], quality: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS) -> Model:
-    """Fit both classifiers on ``labelled`` and on what they label for each other in ``pool``.
+Views = tuple[np.ndarray, np.ndarray]
 
-    Every fifth labelled document is kept aside to calibrate and combine them.
+
+def shared_sums(views: Views, teachers: Views, betas: Views) -> np.ndarray:
+    """The sums for a step of both classifiers, end to end, over what each of ``teachers`` is sure of for the other."""
+    out = []
+    for i in (0, 1):
+        p = predict_logistic(teachers[1 - i], views[1 - i])
+        sure = (p >= SURE) | (p <= 1 - SURE)
+        out.append(class_sums(views[i][sure], (p[sure] > 0.5).astype(int), betas[i]).ravel())
+    return np.concatenate(out)
+
+
+def co_train(labelled: Views, quality: np.ndarray, pool: Callable[[Views, Views], np.ndarray], rounds: int = ROUNDS) -> Model:
+    """Fit both classifiers on ``labelled`` and on what they label for each other among the unlabelled documents.
+
+    ``pool`` gives the :func:`shared_sums` of all those.  Every fifth labelled document is kept aside to calibrate and
+    combine the classifiers.
     """
     aside = np.arange(len(quality)) % 5 == 0
-    sets = [(v[~aside], quality[~aside]) for v in labelled]
-    free = np.ones(len(pool[0]), bool)
-    for turn in range(rounds + 1):
-        betas = [fit_logistic(x, y) for x, y in sets]
-        if turn == rounds or not free.any():
-            break
-        chosen = []
-        for view, beta in zip(pool, betas):
-            p = np.where(free, predict_logistic(beta, view), 0.5)
-            order = np.argsort(p, kind="stable")
-            low, high = order[:SHARED_ROWS], order[::-1][:SHARED_ROWS]
-            chosen.append((low[p[low] <= 1 - SURE], high[p[high] >= SURE]))
-        for i, (low, high) in enumerate(chosen):
-            x, y = sets[1 - i]
-            sets[1 - i] = (np.r_[x, pool[1 - i][low], pool[1 - i][high]], np.r_[y, np.zeros(len(low)), np.ones(len(high))])
-            free[low] = free[high] = False
+    known, y = [v[~aside] for v in labelled], quality[~aside]
+    betas = [fit_logistic(x, y) for x in known]
+    for _ in range(rounds):
+        teachers = tuple(betas)
+        for _ in range(STEPS):
+            found = pool(teachers, tuple(betas))
+            parts = np.split(found, [2 * (1 + len(betas[0]) + len(betas[0]) ** 2)])
+            steps = [newton_step(class_sums(x, y, b) + part.reshape(2, -1), b) for x, b, part in zip(known, betas, parts)]
+            betas = [b + step for b, step in zip(betas, steps)]
+            if max(np.abs(step).max() for step in steps) < 1e-2:
+                break
     model = Model(*betas, np.zeros(3))
     return model._replace(combined=fit_logistic(_margins(model, *(v[aside] for v in labelled)), quality[aside]))
 
@@ -113,27 +124,42 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return content_view(text), metadata_view(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), text)
 
 
-def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> Model | None:
-    """Co-train on bounded samples, by hash, of the documents with and without a label.  None without both classes."""
+def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Model | None:
+    """Co-train on a bounded sample, by hash, of the labelled documents and on all others.  None without both classes."""
 
-    def sample(rows: DataFrame, n: int):
-        def compute(batch: pa.RecordBatch) -> list:
-            return [pa.array([x.astype(np.float32).tobytes() for x in v], pa.binary()) for v in _views(batch)]
+    def compute(batch: pa.RecordBatch) -> list:
+        return [pa.array([x.astype(np.float32).tobytes() for x in v], pa.binary()) for v in _views(batch)]
 
+    def matrix(column, width: int) -> np.ndarray:
+        return np.frombuffer(b"".join(column), np.float32).reshape(-1, width).astype(float)
+
+    def sample(rows: DataFrame, n: int):
         chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).toPandas()  # at most n rows of small integers
         chosen = docs.sparkSession.createDataFrame(chosen, rows.schema)
         found = with_columns(docs.join(F.broadcast(chosen), "doc_id"), "text", compute, "content binary, metadata binary")
         found = found.select("doc_id", "quality", "content", "metadata").orderBy(F.xxhash64("doc_id", "content")).limit(2 * n).toPandas()
-        return [np.stack([np.frombuffer(x, np.float32) for x in found[c]]).astype(float) if len(found) else np.zeros((0, k))
-                for c, k in (("content", CONTENT), ("metadata", METADATA))], found["quality"].to_numpy()
+        return (matrix(found["content"], CONTENT), matrix(found["metadata"], METADATA)), found["quality"].to_numpy()
 
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     views, quality = sample(known, labelled_rows)
     if len(set(quality.tolist())) < 2:
         return None
-    others = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-    pool, _ = sample(others.distinct().withColumn("quality", F.lit(0)), unlabelled_rows)
-    return co_train(tuple(views), quality, tuple(pool))
+    others = with_columns(docs, "text", compute, "content binary, metadata binary").select("doc_id", "content", "metadata")
+    others = stored(others.join(labels.select("doc_id"), "doc_id", "left_anti").select("content", "metadata"))
+    zero = np.zeros(sum(2 * (1 + k + k * k) for k in (CONTENT + 1, METADATA + 1)))
+
+    def pool(teachers: Views, betas: Views) -> np.ndarray:
+        def add(batches):
+            total = zero.copy()
+            for batch in batches:
+                own = matrix(batch.column("content").to_pylist(), CONTENT), matrix(batch.column("metadata").to_pylist(), METADATA)
+                total += shared_sums(own, teachers, betas)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+        sums = others.mapInArrow(add, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+        return sums.treeAggregate(zero, np.add, np.add)
+
+    return co_train(views, quality, pool)
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

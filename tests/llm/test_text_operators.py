@@ -177,6 +177,22 @@ def test_quality_on_held_out_rows(spark):
     assert quality.train(docs, labels.where("false")) is None
 
 
+def test_every_unlabelled_document_takes_part(spark, monkeypatch):
+    rows = [(i, prose(i % 50, 9) + (" | #" if i % 2 else ""), "en", None) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    seen = []
+
+    def co_train(views, known, pool):
+        sure = tuple(np.r_[np.zeros(n), 9.0] for n in (quality.CONTENT, quality.METADATA))  # sure of every document
+        seen.append(pool(sure, sure))
+
+    monkeypatch.setattr(quality, "co_train", co_train)
+    quality.train(docs, labels)
+    size = 1 + quality.CONTENT + 1 + (quality.CONTENT + 1) ** 2
+    assert seen[0][size] == seen[0][2 * size + len(seen[0][2 * size:]) // 2] == 8900
+
+
 def test_empty_tables(texts):
     none = texts([]).where("false")
     assert simhash.near_duplicates(none).count() == 0

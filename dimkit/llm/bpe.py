@@ -153,11 +153,11 @@ class WordBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(text: str) -> WordBpe:
+def loaded(text: str) -> WordBpe:
     return WordBpe(text)
 
 
-def _shared(spark: SparkSession, vocabulary: str):
+def shared_vocabulary(spark: SparkSession, vocabulary: str):
     with open(vocabulary, encoding="utf-8") as f:  # a vocabulary file: a few MB
         return spark.sparkContext.broadcast(f.read())
 
@@ -167,10 +167,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     Special tokens are recognised where a text spells them out; none are added.
     """
-    shared = _shared(docs.sparkSession, vocabulary)
+    shared = shared_vocabulary(docs.sparkSession, vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list:
-        model = _loaded(shared.value)
+        model = loaded(shared.value)
         rows = model.encode(texts(batch.column(text)))
         return [lists(np.concatenate(rows), np.array([len(r) for r in rows]))]
 
@@ -179,10 +179,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add column ``decoded``, the tokens that ``ids`` name, joined by blanks; word ends stay marked."""
-    shared = _shared(tokens.sparkSession, vocabulary)
+    shared = shared_vocabulary(tokens.sparkSession, vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list:
-        model, column = _loaded(shared.value), batch.column(ids)
+        model, column = loaded(shared.value), batch.column(ids)
         flat, ends = column.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())
         return [pa.array([model.decode(x) for x in np.split(flat, ends[:-1])], pa.string())]
 

@@ -4,12 +4,14 @@ Each word has a segment tree over the ranks of its adjacent pairs: the root
 names the leftmost pair of lowest rank, and a merge updates three leaves, so a
 word of n symbols takes O(n log n) however long it is.  The trees of all new
 words of a slice are kept in one array and take their next merges together.
+Words seen before are looked up by their hashes in a table of bounded size.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections import defaultdict
 from functools import lru_cache
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm.batches import lists, texts, with_columns
+from dimkit.llm.hashing import Substrings
 
 _NONE = 1 << 62
-#: Words, and stretches between blanks, kept with their ids by each Python worker.
-CACHED_WORDS = 250_000
+#: Tokens kept with their ids by each Python worker, about.
+CACHED_WORDS = 1_000_000
 #: Leaves of the segment trees that are merged together.
 TREE_LEAVES = 1 << 18
 
@@ -37,6 +40,41 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+# Kinds of bytes: white space, letters (a-z and those of two bytes from U+00DF to U+017F), digits, signs, anything else.
+_SPACE, _LETTER, _DIGIT, _SIGN, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KIND[[*range(ord("a"), ord("z") + 1), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5]] = _LETTER
+_KIND[list(b"0123456789")] = _DIGIT
+_KIND[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = _SIGN
+_SIMPLE = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4\xc5].)+|[0-9]|[!-&(-/:-@\[-`{-~]+").fullmatch
+
+
+def _tokens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens start and end in lower-case UTF-8 text: runs of letters or signs, and single digits.
+
+    A stretch between blanks that holds anything else, such as an apostrophe, is one token, to be split by the pattern.
+    """
+    kind = _KIND[data]
+    kind[:-1][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = _OTHER  # multiplication and division signs
+    space = kind == _SPACE
+    fresh = np.r_[True, (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)]
+    if (other := np.flatnonzero(kind == _OTHER)).size:
+        blanks = np.flatnonzero(space)  # the text ends with one
+        at = np.unique(np.searchsorted(blanks, other))
+        begin = np.where(at > 0, blanks[at - 1] + 1, 0)
+        fresh[_ranges(begin, blanks[at] - begin)] = False
+        fresh[begin] = True
+    starts = np.flatnonzero(fresh & ~space)
+    cuts = np.flatnonzero(fresh | space)
+    return starts, cuts[np.searchsorted(cuts, starts) + 1]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of ranges, one after another."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 class WordBpe:
     """Encoder and decoder for a vocabulary in the tokenizers library's JSON format."""
 
@@ -61,8 +99,8 @@ class WordBpe:
         self._rank = np.argsort(pairs)
         self._pairs = pairs[self._rank]
         self._merged = np.array([ids[a + b] for a, b in merges])
-        self._words: dict[str, bytes] = {}
-        self._chunks: dict[str, bytes] = {}
+        # the ids of known tokens, end to end in the order of the tokens' hashes
+        self._hashes, self._ids, self._starts = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or _NONE.  A negative id pairs with nothing."""
@@ -111,42 +149,58 @@ class WordBpe:
         ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _learn_words(self, words: set[str]) -> None:
-        """Work out the ids of new words, those of like length together."""
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        by_depth = defaultdict(list)
-        for word in (w for w in words if w not in self._words):
-            by_depth[max(0, len(word.encode()) - 1).bit_length()].append(word)
+    def _learn(self, tokens: list[bytes], hashes: np.ndarray) -> None:
+        """Add the ids of new tokens to the table, those of like length worked out together."""
+        if len(self._hashes) > CACHED_WORDS:
+            self._hashes, self._ids = self._hashes[:0], self._ids[:0]
+            self._starts = self._starts[:1]
+        parts = [(t,) if _SIMPLE(t) else [w.encode() for w in self._pattern.findall(t.decode())] for t in tokens]
+        by_depth, found = defaultdict(list), {}
+        for word in set().union(*parts):
+            by_depth[max(0, len(word) - 1).bit_length()].append(word)
         for depth, same in by_depth.items():
             step = max(1, TREE_LEAVES >> depth)
             for i in range(0, len(same), step):
-                self._words.update(zip(same[i:i + step], self.merged([w.encode() for w in same[i:i + step]])))
-
-    def _learn_chunks(self, chunks: set[str]) -> None:
-        if len(self._chunks) > CACHED_WORDS:
-            self._chunks.clear()
-        parts = {c: (c,) if c.isascii() and c.isalpha() else self._pattern.findall(c)
-                 for c in chunks if c not in self._chunks}
-        words = set().union(*parts.values())
-        self._learn_words(words)
-        find = self._words.__getitem__
-        self._chunks.update((c, b"".join(map(find, p))) for c, p in parts.items())
-
-    def _split(self, text: str) -> list[str]:
-        text = (text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")).lower()
-        separators = any(c in text for c in "\x1c\x1d\x1e\x1f")  # white space for split(), but not in Unicode
-        return [text] if separators else text.split()
+                found.update(zip(same[i:i + step], self.merged(same[i:i + step])))
+        ids = [b"".join(map(found.__getitem__, own)) for own in parts]
+        order = np.argsort(np.concatenate([self._hashes, hashes]))
+        sizes = np.r_[np.diff(self._starts), np.fromiter(map(len, ids), np.int64, len(ids)) // 4]
+        pool, starts = np.concatenate([self._ids, np.frombuffer(b"".join(ids), np.int32)]), np.cumsum(sizes) - sizes
+        self._hashes = np.concatenate([self._hashes, hashes])[order]
+        self._ids = pool[_ranges(starts[order], sizes[order])]
+        self._starts = np.r_[0, np.cumsum(sizes[order])]
+
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts without special tokens.  Equal tokens are looked up once, by their hashes."""
+        raw = [(t if t.isascii() else unicodedata.normalize("NFC", t).replace("Σ", "σ")).lower().encode() for t in texts]
+        data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
+        starts, ends = _tokens(data)
+        hashes = Substrings(data)(starts, ends)
+        distinct, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+        known = np.searchsorted(self._hashes, distinct)
+        new = np.flatnonzero(np.r_[self._hashes, np.uint64(0)][known] != distinct)
+        if len(new):
+            if len(self._hashes) > CACHED_WORDS:  # the table starts anew, with all that these texts need
+                new = np.arange(len(distinct))
+            whole = data.tobytes()
+            self._learn([whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())], distinct[new])
+            known = np.searchsorted(self._hashes, distinct)
+        sizes = np.diff(self._starts)[known][at]
+        ids = self._ids[_ranges(self._starts[known][at], sizes)]
+        rows = np.searchsorted(starts, np.cumsum([len(r) + 1 for r in raw]))  # tokens up to the end of each text
+        return np.split(ids, np.r_[0, np.cumsum(sizes)][rows[:-1]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of whole texts.  No token spans white space, so each stretch between is looked up as a whole."""
-        parts = [self._specials.split(t) if any(s in t for s in self.special) else [t] for t in texts]
-        chunks = [[self._split(p) if i % 2 == 0 else p for i, p in enumerate(own)] for own in parts]
-        self._learn_chunks(set().union(*(c for own in chunks for c in own[::2])))
-        find = self._chunks.__getitem__
-        return [np.frombuffer(b"".join(
-            b"".join(map(find, c)) if i % 2 == 0 else np.int32(self.special[c]).tobytes() for i, c in enumerate(own)
-        ), np.int32) for own in chunks]
+        """The ids of whole texts."""
+        out = self._plain([t if not any(s in t for s in self.special) else "" for t in texts]) if texts else []
+        for i, text in enumerate(texts):
+            if any(s in text for s in self.special):
+                parts = self._specials.split(text)
+                own = self._plain(parts[::2])
+                for k, special in enumerate(parts[1::2]):
+                    own.insert(2 * k + 1, np.array([self.special[special]], np.int32))
+                out[i] = np.concatenate(own)
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self._tokens[ids].tolist())

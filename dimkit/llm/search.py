@@ -166,7 +166,7 @@ def search(index: Index, queries: DataFrame, item_id: str = "item_id", text: str
         F.collect_list(F.struct("item")).alias("items")))  # as many as a block has queries
     frequency = index.postings.join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
         F.sum(F.size("places")).alias("frequency"))
-    asked = asked.join(frequency, "term")
+    asked = stored(asked.join(frequency, "term"))  # of known size: the lists stay where they are if it can be broadcast
 
     def rank(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         sizes = pc.list_value_length(table.column("places")).to_numpy()

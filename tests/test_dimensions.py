@@ -12,7 +12,7 @@ from dimkit.operators import timezones as TZ
 from dimkit.plans import dimensions as DIM
 from dimkit.sources.tables import TableStore
 
-from conftest import compare_with_sql
+from table_checks import compare_with_sql
 
 CASES = [
     (DIM.build_calendar_classic, DIM.BUILD_CALENDAR_CLASSIC_SQL),

@@ -12,7 +12,7 @@ from dimkit.plans import etl_logging as EL
 from dimkit.sources.schemas import ERROR_EVENT, ETL_BATCH, ETL_LOG
 from dimkit.sources.tables import TableStore
 
-from conftest import compare_with_sql
+from table_checks import compare_with_sql
 
 CASES = [
     (EL.etl_preprocess_batch, EL.ETL_PREPROCESS_BATCH_SQL),

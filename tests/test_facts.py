@@ -17,7 +17,7 @@ from dimkit.plans import order_reports as OR
 from dimkit.sources.schemas import ACCOUNT_MASTER, ACCOUNT_UPDATE, HOLIDAY
 from dimkit.sources.tables import TableStore
 
-from conftest import compare_with_sql
+from table_checks import compare_with_sql
 
 CASES = [
     (AH.build_account_history, AH.BUILD_ACCOUNT_HISTORY_SQL),

@@ -16,7 +16,7 @@ from dimkit.plans.etl_logging import STATE_TABLES
 from dimkit.sources.schemas import ETL_LOG, ORDER_EXTRACT
 from dimkit.sources.tables import TableStore, read_table, seed_store
 
-from conftest import compare_with_sql, data_root
+from table_checks import compare_with_sql, data_root
 
 CASES = [
     (R.merge_source_system_registry, R.MERGE_SOURCE_SYSTEM_REGISTRY_SQL),

@@ -7,7 +7,7 @@ import pytest
 from dimkit.plans import order_enrichment as OE
 from dimkit.plans import order_reports as OR
 
-from conftest import compare_with_sql
+from table_checks import compare_with_sql
 
 CASES = [
     (OE.order_date_parts, OE.ORDER_DATE_PARTS_SQL),

@@ -17,7 +17,7 @@ from dimkit.plans import order_loading as OL
 from dimkit.plans import order_reports as OR
 from dimkit.plans import registry as R
 
-from conftest import compare_with_sql, data_root, duck_for
+from table_checks import compare_with_sql, data_root, duck_for
 
 
 def test_approx_distinct_within_five_percent(spark, duck, tables_dir):

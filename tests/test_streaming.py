@@ -16,7 +16,7 @@ from dimkit.sources.schemas import ORDER_EXTRACT
 from dimkit.sources.tables import TableStore, read_table, seed_store
 from dimkit.streaming import account_stream, enrich_stream, error_log_stream, hourly_watermark, landing_stream
 
-from conftest import compare_with_sql
+from table_checks import compare_with_sql
 
 
 def _land_in_pieces(duck, table: str, folder: str, pieces: int, key: str, reverse: bool = False,

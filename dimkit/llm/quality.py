@@ -24,8 +24,8 @@ from dimkit.llm.storage import stored
 
 #: Labelled documents that the classifiers are trained on, at most.  Unlabelled ones all take part.
 LABELLED_ROWS = 8000
-#: Rounds, and Newton steps in each at most.
-ROUNDS, STEPS = 5, 25
+#: Rounds of labelling.  Each refines the classifiers by one Newton step, which starts near its goal and reads every document once.
+ROUNDS = 5
 #: How sure a classifier has to be of a document to label it for the other.
 SURE = 0.95
 
@@ -87,17 +87,17 @@ def _margins(model: Model, *views: np.ndarray) -> np.ndarray:
 Views = tuple[np.ndarray, np.ndarray]
 
 
-def shared_sums(views: Views, teachers: Views, betas: Views) -> np.ndarray:
-    """The sums for a step of both classifiers, end to end, over what each of ``teachers`` is sure of for the other."""
+def shared_sums(views: Views, betas: Views) -> np.ndarray:
+    """The sums for a step of both classifiers, end to end, over what each one is sure of for the other."""
     out = []
     for i in (0, 1):
-        p = predict_logistic(teachers[1 - i], views[1 - i])
+        p = predict_logistic(betas[1 - i], views[1 - i])
         sure = (p >= SURE) | (p <= 1 - SURE)
         out.append(class_sums(views[i][sure], (p[sure] > 0.5).astype(int), betas[i]).ravel())
     return np.concatenate(out)
 
 
-def co_train(labelled: Views, quality: np.ndarray, pool: Callable[[Views, Views], np.ndarray], rounds: int = ROUNDS) -> Model:
+def co_train(labelled: Views, quality: np.ndarray, pool: Callable[[Views], np.ndarray], rounds: int = ROUNDS) -> Model:
     """Fit both classifiers on ``labelled`` and on what they label for each other among the unlabelled documents.
 
     ``pool`` gives the :func:`shared_sums` of all those.  Every fifth labelled document is kept aside to calibrate and
@@ -107,14 +107,8 @@ def co_train(labelled: Views, quality: np.ndarray, pool: Callable[[Views, Views]
     known, y = [v[~aside] for v in labelled], quality[~aside]
     betas = [fit_logistic(x, y) for x in known]
     for _ in range(rounds):
-        teachers = tuple(betas)
-        for _ in range(STEPS):
-            found = pool(teachers, tuple(betas))
-            parts = np.split(found, [2 * (1 + len(betas[0]) + len(betas[0]) ** 2)])
-            steps = [newton_step(class_sums(x, y, b) + part.reshape(2, -1), b) for x, b, part in zip(known, betas, parts)]
-            betas = [b + step for b, step in zip(betas, steps)]
-            if max(np.abs(step).max() for step in steps) < 1e-2:
-                break
+        parts = np.split(pool(tuple(betas)), [2 * (1 + len(betas[0]) + len(betas[0]) ** 2)])
+        betas = [b + newton_step(class_sums(x, y, b) + part.reshape(2, -1), b) for x, b, part in zip(known, betas, parts)]
     model = Model(*betas, np.zeros(3))
     return model._replace(combined=fit_logistic(_margins(model, *(v[aside] for v in labelled)), quality[aside]))
 
@@ -125,7 +119,13 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Model | None:
-    """Co-train on a bounded sample, by hash, of the labelled documents and on all others.  None without both classes."""
+    """Co-train on a bounded sample, by hash, of the labelled documents and on all others.  None without both classes.
+
+    A document without a quality in ``labels`` counts as unlabelled.  Rows that share an id share its label, the lower one
+    if there are several; ids and labels that are null are ignored, and repeated rows count as often as they occur.
+    """
+    docs = docs.select("doc_id", "text", "lang", "source")
+    labels = labels.where("doc_id is not null and quality is not null")
 
     def compute(batch: pa.RecordBatch) -> list:
         return [pa.array([x.astype(np.float32).tobytes() for x in v], pa.binary()) for v in _views(batch)]
@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
         found = found.select("doc_id", "quality", "content", "metadata").orderBy(F.xxhash64("doc_id", "content")).limit(2 * n).toPandas()
         return (matrix(found["content"], CONTENT), matrix(found["metadata"], METADATA)), found["quality"].to_numpy()
 
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    known = labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     views, quality = sample(known, labelled_rows)
     if len(set(quality.tolist())) < 2:
         return None
@@ -148,12 +148,12 @@ def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
     others = stored(others.join(labels.select("doc_id"), "doc_id", "left_anti").select("content", "metadata"))
     zero = np.zeros(sum(2 * (1 + k + k * k) for k in (CONTENT + 1, METADATA + 1)))
 
-    def pool(teachers: Views, betas: Views) -> np.ndarray:
+    def pool(betas: Views) -> np.ndarray:
         def add(batches):
             total = zero.copy()
             for batch in batches:
                 own = matrix(batch.column("content").to_pylist(), CONTENT), matrix(batch.column("metadata").to_pylist(), METADATA)
-                total += shared_sums(own, teachers, betas)
+                total += shared_sums(own, betas)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
         sums = others.mapInArrow(add, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))

@@ -113,6 +113,50 @@ def test_equal_lines_of_any_length_are_removed(texts):
     assert found == {1: rows[0][1], 2: "one\n\n---", 3: "\ntwo"}
 
 
+def edits(a, b):
+    """The least number of insertions, deletions and replacements, from the full table of prefixes."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_bounds_do_not_change_what_is_similar():
+    pick, seen = random.Random(9), Counter()
+    for _ in range(1500):
+        a = [pick.choice(["ab", "abc", "b", "cab", "é"]) for _ in range(pick.randint(0, 9))]
+        b = [w for w in a if pick.random() < 0.9]
+        for _ in range(pick.randint(0, 2)):
+            b.insert(pick.randint(0, len(b)), pick.choice(["ab", "x", "cb"]))
+        one, other = " ".join(a), " ".join(b)
+        least = edits(one, other)
+        assert lines.edits_by_words(a, b) >= least
+        close = least <= int(0.2 * max(len(one), len(other)) + 1e-9)
+        assert lines.similar(one, other) == close
+        seen[close] += 1
+    assert min(seen.values()) > 100
+
+
+@pytest.mark.parametrize("block", [1 << 10, 3])
+def test_groups_of_lines_match_all_pairs(texts, monkeypatch, block):
+    monkeypatch.setattr(lines, "BLOCK", block)
+    pick, rows = random.Random(6), []
+    for i in range(120):
+        words = prose(i % 8, 14).split()
+        for _ in range(i // 24):
+            words[pick.randrange(14)] = pick.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    plain = [lines.normalised(t.encode()).decode() for _, t in rows]
+    root = list(range(120))
+    for _ in range(6):
+        root = [min(root[j] for j in range(120) if root[j] == root[i] or lines.similar(plain[i], plain[j])) for i in range(120)]
+    found = {r.doc_id: r.removed_lines for r in lines.drop_repeated_lines(texts(rows), distance=64).collect()}
+    wrong = [i for i in range(120) if found[i] != (root[i] != i)]
+    assert len(set(root)) > 8 and len(wrong) <= 2  # a line may share no whole run of words with those it is similar to
+
+
 def test_edited_lines_are_found(texts):
     pick, rows = random.Random(3), []
     for i in range(240):
@@ -177,15 +221,26 @@ def test_quality_on_held_out_rows(spark):
     assert quality.train(docs, labels.where("false")) is None
 
 
+def test_quality_ignores_columns_of_other_meaning(spark):
+    rows = [(i, prose(i, 30) if i % 2 else "### | " * 20, "en", "a", "good") for i in range(60)]
+    rows += [(7, rows[7][1], "en", "a", "good"), (900, "word | " * 40000, None, None, None), (901, "", "", "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    scored = quality.score(docs, model).collect()
+    assert len(scored) == 63 and all(0 <= r.score <= 1 for r in scored) and scored[0].quality == "good"
+    assert quality.train(docs.where("false"), labels) is None and quality.score(docs.where("false"), model).count() == 0
+
+
 def test_every_unlabelled_document_takes_part(spark, monkeypatch):
     rows = [(i, prose(i % 50, 9) + (" | #" if i % 2 else ""), "en", None) for i in range(9000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(200, None)], "doc_id long, quality int")
     seen = []
 
     def co_train(views, known, pool):
         sure = tuple(np.r_[np.zeros(n), 9.0] for n in (quality.CONTENT, quality.METADATA))  # sure of every document
-        seen.append(pool(sure, sure))
+        seen.append(pool(sure))
 
     monkeypatch.setattr(quality, "co_train", co_train)
     quality.train(docs, labels)

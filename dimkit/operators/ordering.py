@@ -11,6 +11,8 @@
 * :func:`attach_asof` stamps events with the latest mark at or before them
   by joining on the event's day against mark intervals expanded per day; AQE
   picks broadcast or sort-merge from runtime sizes and splits skewed days.
+  Where some day has many marks, both sides are sorted together instead, in
+  slices of time that Spark cuts at quantiles.
 * :func:`attach_latest_per_key` does the same among the marks of the event's
   own key, splitting a key that holds much of the data over slices of time.
 """
@@ -26,18 +28,24 @@ from pyspark.sql import functions as F
 from dimkit.sources.tables import shared_dir
 
 PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+#: Rows that one task sorts and numbers, about.
+SEQUENCE_ROWS = 1 << 21
+#: Marks in a day up to which each event is compared with those of its day.
+MARKS_PER_DAY = 256
 
 
 def assign_sequence(df: DataFrame, order_by: Sequence[str | Column], first: int, name: str,
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = first, first+1, ... following ``order_by`` (ascending).
 
-    The numbered rows are checkpointed to the shared checkpoint folder so the
-    ids are fixed once assigned, even if executors are lost and stages rerun.
+    The rows are stored once in the shared checkpoint folder, where they are
+    counted and sampled, so ``df`` is worked out a single time.  The numbered
+    rows are checkpointed too, which fixes the ids once assigned, even if
+    executors are lost and stages rerun.
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # make sure a reliable checkpoint folder is registered
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)  # make sure a reliable checkpoint folder is registered
+    df = df.checkpoint()
+    parts = num_partitions or max(1, -(-df.count() // SEQUENCE_ROWS))
     ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
@@ -84,15 +92,48 @@ def mark_intervals(marks: DataFrame, time_col: str, value_col: str) -> DataFrame
 
 
 def attach_asof(events: DataFrame, ts_col: str, marks: DataFrame, time_col: str, value_col: str,
-                out_col: str, last_day: date | None = None) -> DataFrame:
+                out_col: str, last_day: date | None = None, marks_per_day: int = MARKS_PER_DAY) -> DataFrame:
     """Add ``out_col``: the ``value_col`` of the latest mark with time <= the
     event's ``ts_col`` (ties on time to the greatest value); NULL when none.
     ``last_day`` is the last day of any event, found by a pass over them if not given.
 
-    Every event row is kept exactly once.  Intervals are expanded to one row
-    per day they cover, and the join is an equi-join on the day plus a range
-    condition, so no event is compared with more than the few marks of its day.
+    Every event row is kept exactly once.  No event is compared with more than
+    ``marks_per_day`` marks: if a day has more, see :func:`attach_asof_sorted`.
     """
+    busiest = marks.groupBy(F.to_date(time_col)).count().agg(F.max("count")).first()[0] or 0
+    if busiest > marks_per_day:
+        return attach_asof_sorted(events, ts_col, marks, time_col, value_col, out_col)
+    return _attach_asof_by_day(events, ts_col, marks, time_col, value_col, out_col, last_day)
+
+
+def attach_asof_sorted(events: DataFrame, ts_col: str, marks: DataFrame, time_col: str, value_col: str,
+                       out_col: str) -> DataFrame:
+    """What :func:`attach_asof` adds, for any number of marks and events a day.
+
+    Events and marks are sorted together by time, marks first, and cut into
+    slices of like size; a burst in one instant is cut too.  The latest mark is
+    a running maximum within a slice, or the last one of the slices before.
+    """
+    shared_dir(events.sparkSession)
+    order = ["_t", "_event", "_tie"]
+    timed = events.select("*", F.col(ts_col).alias("_t"), F.lit(True).alias("_event"), F.xxhash64(*events.columns).alias("_tie"))
+    time, value = F.col(time_col), F.col(value_col)
+    marked = marks.where(time.isNotNull()).select(time.alias("_t"), F.lit(False).alias("_event"), F.xxhash64(time, value).alias("_tie"),
+                                                  F.struct(time.alias("time"), value.alias("value")).alias("_mark"))
+    both = timed.unionByName(marked, allowMissingColumns=True).repartitionByRange(*order)
+    both = both.withColumn("_slice", F.spark_partition_id()).checkpoint()  # the cuts are drawn once
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("_slice").agg(F.max("_mark").alias("_last")).select("_slice", F.max("_last").over(earlier).alias("_before"))
+    latest = F.coalesce("_here", "_before")["value"]
+    stamped = both.withColumn("_here", F.max("_mark").over(so_far)).where("_event")
+    # one row per slice: a size bounded by the number of partitions
+    return stamped.join(F.broadcast(carried), "_slice").select(*events.columns, latest.alias(out_col))
+
+
+def _attach_asof_by_day(events: DataFrame, ts_col: str, marks: DataFrame, time_col: str, value_col: str,
+                        out_col: str, last_day: date | None) -> DataFrame:
+    """Join on the event's day and a range condition, against mark intervals with one row per day they cover."""
     intervals = mark_intervals(marks, time_col, value_col)
     horizon = last_day or events.agg(F.max(F.to_date(ts_col)).alias("h")).first()["h"]
     until = F.coalesce(F.to_date("_end"), F.lit(horizon).cast("date"), F.to_date("_start"))

@@ -72,28 +72,35 @@ GROUP BY source_system_id
 
 def _business_dates(df: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep rows whose order_date is a business day (df is small: one row per date)."""
-    flagged = C.with_business_days(df, "order_date", holidays(spark, tables_dir))
+    return _on_business_days(df, holidays(spark, tables_dir))
+
+
+def _on_business_days(df: DataFrame, holiday: DataFrame) -> DataFrame:
+    flagged = C.with_business_days(df, "order_date", holiday)
     return flagged.where(F.col("is_business_day")).drop("is_weekday", "is_holiday", "is_business_day")
 
 
-def business_day_revenue_by_fiscal_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order count and revenue per fiscal quarter for orders placed on business days.
+def revenue_by_fiscal_quarter(versions: DataFrame, holiday: DataFrame) -> DataFrame:
+    """Order count and revenue per fiscal quarter of the latest order versions that are dated on a business day.
 
     Latest versions are reduced to one row per business date before the
     holiday join and the fiscal labelling, so both touch at most one row per
     calendar day whatever the order volume.
     """
-    latest = latest_orders(orders(spark, tables_dir, "source_system_id", "source_key", "record_id",
-                                  "modified_ms", "order_date", "amount"), ["order_date", "amount"])
-    per_day = (latest.where(F.col("order_date").isNotNull())
-                     .groupBy("order_date")
-                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
-    business = _business_dates(per_day, spark, tables_dir)
+    per_day = (latest_orders(versions, ["order_date", "amount"]).where(F.col("order_date").isNotNull())
+               .groupBy("order_date")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
     fq = D.year_quarter_label(D.fiscal_date_by_months(F.col("order_date"), 4))
-    return business.groupBy(fq.alias("yyyyfq")).agg(
+    return _on_business_days(per_day, holiday).groupBy(fq.alias("yyyyfq")).agg(
         F.sum("n").cast("long").alias("order_count"), F.sum("amount").alias("revenue"))
 
 
+def business_day_revenue_by_fiscal_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order count and revenue per fiscal quarter for orders placed on business days."""
+    return revenue_by_fiscal_quarter(orders(spark, tables_dir, "source_system_id", "source_key", "record_id",
+                                            "modified_ms", "order_date", "amount"), holidays(spark, tables_dir))
+
+
 _LATEST_SQL = """
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_system_id, source_key

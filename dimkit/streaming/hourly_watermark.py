@@ -6,7 +6,8 @@ carried as the instant with the same epoch microseconds; hourly windows then
 fall on whole local hours, and the bounds are turned back into zone-less
 values on output.  Windows are emitted once the watermark passes their end
 plus the allowed lateness; rows arriving after that are dropped, which is the
-intended trade of completeness for bounded state.
+intended trade of completeness for bounded state.  A micro-batch takes all that
+has landed, so no row is late because of the file it came in.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def hourly_counts(orders: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
 def count_shipments_continuously(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True):
     """Append closed hourly windows to a Parquet folder (exactly once per window)."""
-    counts = hourly_counts(landed_stream(spark, landing_dir, "order_extract", max_files_per_trigger=1), lateness)
+    counts = hourly_counts(landed_stream(spark, landing_dir, "order_extract"), lateness)
     writer = (counts.writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

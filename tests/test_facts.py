@@ -14,10 +14,11 @@ from dimkit.plans import dimensions as DIM
 from dimkit.plans import etl_logging as EL
 from dimkit.plans import order_facts as OF
 from dimkit.plans import order_reports as OR
-from dimkit.sources.schemas import ACCOUNT_MASTER, ACCOUNT_UPDATE, HOLIDAY
+from dimkit.plans import quarter_revenue as QR
+from dimkit.sources.schemas import ACCOUNT_MASTER, ACCOUNT_UPDATE, HOLIDAY, ORDER_EXTRACT
 from dimkit.sources.tables import TableStore
 
-from table_checks import compare_with_sql
+from table_checks import assert_same_rows, compare_with_sql
 
 CASES = [
     (AH.build_account_history, AH.BUILD_ACCOUNT_HISTORY_SQL),
@@ -26,6 +27,7 @@ CASES = [
     (OR.fiscal_month_restatements, OR.FISCAL_MONTH_RESTATEMENTS_SQL),
     (EL.recurring_log_errors, EL.RECURRING_LOG_ERRORS_SQL),
     (DIM.roll_calendar_forward, DIM.ROLL_CALENDAR_FORWARD_SQL),
+    (QR.refresh_quarter_revenue, QR.REFRESH_QUARTER_REVENUE_SQL),
 ]
 
 
@@ -88,3 +90,37 @@ def test_number_and_procedure_of_messages(spark):
     df = spark.createDataFrame([(t,) for t in texts], "m string")
     got = df.select(*logtext.number_and_procedure(F.col("m"))).collect()
     assert list(map(tuple, got)) == [("12", "p")] + [(None, None)] * 5
+
+
+def test_report_refreshed_in_steps_equals_a_full_rebuild(spark, tmp_path, tables_dir):
+    versions = OR.orders(spark, tables_dir, *QR.ORDER_COLUMNS).cache()
+    holiday = OR.holidays(spark, tables_dir)
+    steps = TableStore(spark, str(tmp_path / "steps"))
+    for day in (dt.date(2015, 3, 1), dt.date(2015, 3, 2), dt.date(2021, 8, 31), dt.date(2021, 8, 31), dt.date(2026, 1, 1)):
+        QR.refresh_report(steps, versions, holiday, day)
+    whole = TableStore(spark, str(tmp_path / "whole"))
+    QR.refresh_report(whole, versions, holiday, dt.date(2026, 1, 1))
+    assert_same_rows(steps.read("quarter_revenue").collect(), whole.read("quarter_revenue").collect())
+
+
+def test_only_touched_quarters_are_recalculated(spark, tmp_path):
+    def order(record, key, version, day, amount, landed):
+        return {"record_id": record, "source_system_id": 1, "source_key": key, "modified_ms": version, "order_date": day,
+                "amount": amount, "extracted_at": dt.datetime.combine(landed, dt.time(23, 59))}
+
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    versions = _rows(spark, ORDER_EXTRACT, [  # made-up orders
+        order(1, "stays", 1, dt.date(2023, 1, 3), 5.0, first), order(2, "moves", 1, dt.date(2023, 6, 1), 7.0, first),
+        order(3, "moves", 2, dt.date(2023, 9, 1), None, second), order(3, "moves", 2, dt.date(2023, 9, 1), None, second),
+        order(4, None, 1, dt.date(2024, 1, 2), 2.0, first), order(5, None, 2, dt.date(2024, 1, 3), -3.0, second),
+        order(6, "off", 1, dt.date(2024, 4, 1), 9.0, first), order(7, "stays", 0, dt.date(2020, 1, 2), 1.0, second)])
+    holiday = _rows(spark, HOLIDAY, [{"holiday_key": "h", "observed_date": dt.datetime(2024, 4, 1), "created_date": dt.datetime(2024, 5, 2, 8)}])
+    assert QR.touched_quarters(versions, holiday, first, second) == [
+        dt.date(2023, 10, 1), dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
+    store = TableStore(spark, str(tmp_path))
+    QR.refresh_report(store, versions, holiday, first)
+    marked = store.read("quarter_revenue").withColumn("revenue", F.expr("if(yyyyfq = '2023/Q2', 99, revenue)"))
+    store.replace("quarter_revenue", marked)  # a value that a new calculation would not give
+    QR.refresh_report(store, versions, holiday, second)
+    assert {tuple(r)[:3] for r in store.read("quarter_revenue").collect()} == {
+        ("2023/Q2", 1, 99.0), ("2024/Q1", 1, None), ("2024/Q2", 1, -3.0)}

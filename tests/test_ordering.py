@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dimkit.operators.ordering import assign_sequence, attach_asof, with_next_in_order
+from dimkit.operators.ordering import assign_sequence, attach_asof, attach_asof_sorted, with_next_in_order
 
 BASE = dt.datetime(2024, 1, 1)
 # instants over a few days with many exact ties
@@ -36,14 +38,15 @@ def test_next_in_order_matches_python(spark, rows):
     assert got == expected
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(INSTANTS, st.sampled_from(["a", "b", "c", "d"])), max_size=25),
-       st.lists(st.one_of(st.none(), INSTANTS), max_size=40))
-def test_asof_matches_brute_force(spark, marks, events):
+@pytest.mark.parametrize("attach", [attach_asof, attach_asof_sorted])
+@settings(max_examples=10, deadline=None)
+@given(marks=st.lists(st.tuples(INSTANTS, st.sampled_from(["a", "b", "c", "d"])), max_size=25),
+       events=st.lists(st.one_of(st.none(), INSTANTS), max_size=40))
+def test_asof_matches_brute_force(spark, attach, marks, events):
     mark_df = spark.createDataFrame(marks, "t timestamp_ntz, v string")
     event_rows = list(enumerate(events))
     event_df = spark.createDataFrame(event_rows, "id long, ts timestamp_ntz")
-    got = sorted((r.id, r.v) for r in attach_asof(event_df, "ts", mark_df, "t", "v", "v").collect())
+    got = sorted((r.id, r.v) for r in attach(event_df, "ts", mark_df, "t", "v", "v").collect())
 
     def latest(ts):
         if ts is None:
@@ -52,3 +55,14 @@ def test_asof_matches_brute_force(spark, marks, events):
         return max(before)[1] if before else None
 
     assert got == sorted((i, latest(ts)) for i, ts in event_rows)
+
+
+def test_a_day_of_many_marks_and_a_burst_of_events_is_split(spark):
+    marks = [(BASE + dt.timedelta(seconds=i * 7 % 86_400, microseconds=i % 3), f"b{i:05}") for i in range(10_000)]
+    events = [(i, BASE + dt.timedelta(seconds=40_000 if i % 2 else i * 11 % 86_400)) for i in range(20_000)]
+    stamped = attach_asof(spark.createDataFrame(events, "id long, ts timestamp_ntz"), "ts",
+                          spark.createDataFrame(marks, "t timestamp_ntz, v string"), "t", "v", "v")
+    found = {r.id: r.v for r in stamped.collect()}
+    order = sorted(marks)
+    times = [t for t, _ in order]
+    assert found == {i: order[at - 1][1] if (at := bisect.bisect_right(times, ts)) else None for i, ts in events}

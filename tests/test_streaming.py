@@ -118,15 +118,18 @@ def test_watermark_drops_late_rows(spark, tmp_path):
         stamp = 1_700_000_000 + 100 * len(os.listdir(landing))  # streams read older files first
         os.utime(landing / name, (stamp, stamp))
 
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def arrive(name, shipped):
+        land(name, shipped)
+        hourly_watermark.count_shipments_continuously(spark, str(landing), out, ck, lateness="1 hour").awaitTermination()
+
     base = dt.datetime(2024, 6, 1, 16, 0)  # 12:00 Eastern daylight time
-    land("order_extract_1.parquet", [(1, base), (2, base + dt.timedelta(minutes=10)), (1, base)])
-    land("order_extract_2.parquet", [(3, base + dt.timedelta(hours=5))])
-    land("order_extract_3.parquet", [(5, base + dt.timedelta(hours=9))])
+    arrive("order_extract_1.parquet", [(1, base), (2, base + dt.timedelta(minutes=10)), (1, base)])
+    arrive("order_extract_2.parquet", [(3, base + dt.timedelta(hours=5))])
+    arrive("order_extract_3.parquet", [(5, base + dt.timedelta(hours=9))])
     # late rows are judged against the watermark of the batch before, so this one is past it
-    land("order_extract_4.parquet", [(4, base + dt.timedelta(minutes=20))])
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    q = hourly_watermark.count_shipments_continuously(spark, str(landing), out, ck, lateness="1 hour")
-    q.awaitTermination()
+    arrive("order_extract_4.parquet", [(4, base + dt.timedelta(minutes=20))])
     got = {(r.window_start, r.shipment_count) for r in spark.read.schema(hourly_watermark.HOURLY_SCHEMA).parquet(out).collect()}
     # noon window closed with records 1 and 2; record 4 arrived after the watermark passed and was dropped
     assert (dt.datetime(2024, 6, 1, 12, 0), 2) in got
@@ -141,3 +144,14 @@ def test_account_stream_reads_folders_and_survives_a_restart(spark, small_dir, t
     for _ in range(2):  # the second call finds nothing new and keeps what was applied
         again = account_stream.stream_account_upserts(spark, str(tmp_path / "landed"), str(tmp_path / "many")).collect()
         assert sorted(map(str, again)) == sorted(map(str, whole))
+
+
+def test_hourly_counts_do_not_depend_on_files(spark, small_duck, tmp_path):
+    counts = []
+    for pieces in (1, 6):
+        _land_in_pieces(small_duck, "order_extract", str(tmp_path / f"landing{pieces}"), pieces, "record_id")
+        hourly_watermark.count_shipments_continuously(
+            spark, str(tmp_path / f"landing{pieces}"), str(tmp_path / f"out{pieces}"), str(tmp_path / f"ck{pieces}")).awaitTermination()
+        found = spark.read.schema(hourly_watermark.HOURLY_SCHEMA).parquet(str(tmp_path / f"out{pieces}"))
+        counts.append(sorted(map(tuple, found.collect())))
+    assert counts[0] and counts[0] == counts[1]

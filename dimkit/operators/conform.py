@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -68,10 +69,23 @@ def failed_casts(df: DataFrame, contract: TableContract, report_key: str) -> Dat
     return df.select(report_key, F.explode(F.filter(found, lambda x: x.isNotNull())).alias("rule")).distinct()
 
 
+_PRESENT = {"string": "", "boolean": False, "date": date(1900, 1, 1), "smallint": 0, "int": 0, "bigint": 0, "double": 0.0}
+
+
 def require_values(df: DataFrame) -> DataFrame:
-    """``df``, failing the job that reads it if any value is NULL."""
-    return df.select(*[F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} must not be NULL")).cast(df.schema[c].dataType)).alias(c)
-                       for c in df.columns])
+    """``df``, failing the job that reads it if any value is NULL.
+
+    Columns of the types in ``_PRESENT`` end with a value that is never used, which tells Spark that they hold no NULL,
+    so that tables written from them declare it.
+    """
+    def required(c: str):
+        kind = df.schema[c].dataType
+        checks = [F.col(c), F.raise_error(F.lit(f"{c} must not be NULL")).cast(kind)]
+        if kind.simpleString() in _PRESENT:
+            checks.append(F.lit(_PRESENT[kind.simpleString()]).cast(kind))
+        return F.coalesce(*checks).alias(c)
+
+    return df.select(*map(required, df.columns))
 
 
 def violations(df: DataFrame, contract: TableContract, report_key: str) -> DataFrame:

@@ -15,16 +15,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-import pandas as pd
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_schema
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from dimkit.sources.schemas import TABLES
 
+#: Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -99,55 +101,41 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Read Parquet with a declared schema, failing when any file disagrees with it.
 
     Every declared column must be present with the declared type; extra columns
-    are an error too.  Tasks read the footer of each file for the check.  A
-    folder without files is an empty table.
+    are an error too.  Spark reads the footer of each file for the check, on any
+    storage that it can read, several files at a time.  A folder without files
+    is an empty table.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = table.inputFiles()
-    if files:
-        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
-        names = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
-        wrong = names.mapInPandas(_files_unlike(schema), "file string, found string").limit(3).collect()
-        if wrong:
-            found = "; ".join(f"{r.file} has {r.found}" for r in wrong)
-            raise ValueError(f"{path} does not match its declared schema {schema.simpleString()}: {found}")
-    return table
-
-
-def _files_unlike(schema: T.StructType):
-    """A function for ``mapInPandas`` that keeps the files whose columns differ from ``schema``."""
     want = [(f.name, f.dataType) for f in schema.fields]
+    partitions = {c for c in table.columns if c not in schema.names}
 
-    def differing(frames):
-        for frame in frames:
-            rows = []
-            for file in frame["file"]:
-                filesystem, path = FileSystem.from_uri(file)
-                found = from_arrow_schema(read_schema(path, filesystem=filesystem), prefer_timestamp_ntz=True)
-                if [(f.name, f.dataType) for f in found.fields] != want:
-                    rows.append((file, found.simpleString()))
-            yield pd.DataFrame(rows, columns=["file", "found"])
+    def differing(file: str) -> str | None:
+        found = spark.read.parquet(unquote(file)).schema
+        fields = [(f.name, f.dataType) for f in found.fields if f.name not in partitions]
+        return None if fields == want else f"{file} has {found.simpleString()}"
 
-    return differing
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        wrong = [text for text in pool.map(inheritable_thread_target(spark)(differing), table.inputFiles()) if text]
+    if wrong:
+        raise ValueError(f"{path} does not match its declared schema {schema.simpleString()}: {'; '.join(wrong[:3])}")
+    return table
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list[str] | None = None,
                 partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet (full refresh or append) and return the rows written.
 
-    ``sort_by`` orders rows within each output file by the key, which keeps
-    Parquet min/max statistics tight for range lookups without a global sort.
-    The count is read back from the written files' metadata.
+    With ``sort_by`` the whole table is in key order, from file to file and
+    within each, so that Parquet's statistics serve range lookups.  Rows are
+    counted as they are written.
     """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    written = Observation()
+    out = (df.orderBy(*sort_by) if sort_by else df).observe(written, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    before = 0
-    if mode == "append" and path_exists(df.sparkSession, path):
-        before = df.sparkSession.read.schema(df.schema).parquet(path).count()
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).count() - before
+    return written.get.get("rows", 0)
 
 
 # --- versioned job state -------------------------------------------------------------

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from dimkit.operators import calendar as C
@@ -152,6 +154,14 @@ def test_calendar_reports_its_rows_and_refuses_nulls(spark, tables_dir, tmp_path
     assert store.read("calendar").count() == 365
 
 
+def test_stored_calendar_is_in_date_order_and_declares_no_nulls(spark, tables_dir, tmp_path):
+    DIM.build_calendar_classic(spark, tables_dir, str(tmp_path))
+    files = sorted(glob.glob(f"{tmp_path}/calendar/v*/*.parquet"))
+    days = [d for f in files for d in pq.read_table(f, partitioning=None)["full_date"].to_pylist()]
+    assert days == sorted(days) and days[0] == dt.date(1900, 1, 1) and len(days) == 6576
+    assert not any(field.nullable for f in files for field in pq.read_schema(f))
+
+
 def test_calendar_without_an_end_reaches_the_year_after_next(spark):
     days = C.date_spine(spark, "2024-12-30", today="2025-06-15").collect()
     assert (days[0][0], days[-1][0]) == (dt.date(2024, 12, 30), dt.date(2026, 12, 31))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimkit.operators import conform as K
 from dimkit.operators.keyed import KeyViolation
@@ -86,10 +87,12 @@ def test_ingest_stores_quarantined_rows_once(spark, tmp_path):
         assert sorted(str(r.record_id) for r in kept) == ["2", "None"]
 
 
-def test_ingest_checks_every_file(spark, tmp_path):
+@pytest.mark.parametrize("change", [
+    lambda df: df.drop("amount"), lambda df: df.withColumn("extra", F.lit(1)), lambda df: df.withColumn("amount", F.lit("1"))])
+def test_ingest_checks_every_file(spark, tmp_path, change):
     path = f"{tmp_path}/in/order_extract.parquet"
     _orders(spark, {}).write.parquet(path)
-    _orders(spark, {"record_id": 2}).drop("amount").write.mode("append").parquet(path)
+    change(_orders(spark, {"record_id": 2})).write.mode("append").parquet(path)
     with pytest.raises(ValueError, match="does not match"):
         OL.ingest_order_extract(spark, f"{tmp_path}/in", f"{tmp_path}/wh")
 

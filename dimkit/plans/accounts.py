@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimkit.operators import keyed as M
 from dimkit.plans.common import job_store
+from dimkit.sources.parts import PartedTable
 from dimkit.sources.schemas import ACCOUNT_MASTER
 from dimkit.sources.tables import TableStore, read_table
 
@@ -38,12 +39,39 @@ def _master_store(spark: SparkSession, tables_dir: str, store_root: str | None)
     return job_store(spark, "accounts", store_root, tables_dir, ["account_master"])
 
 
+def _parted(store: TableStore) -> PartedTable:
+    """The master in parts.  Until an upsert has written it, the master is the landed one with what was appended."""
+    return PartedTable(store, "account_master_parts", ACCOUNT_MASTER, KEY)
+
+
+def apply_to_master(master: PartedTable, changes: DataFrame) -> list[int]:
+    """Upsert ``changes`` into the stored master and return the parts that were written.
+
+    Only changes that make a difference count, so parts without any stay as they are, and a rerun writes nothing.
+    """
+    winners = winning_changes(changes)
+    stored = master.read().select(*KEY, F.struct(*VALUE_COLUMNS).alias("_stored"))
+    differing = winners.join(stored, KEY, "left").where(~F.struct(*VALUE_COLUMNS).eqNullSafe(F.col("_stored"))).drop("_stored")
+    parts = master.touched(differing)
+    if parts:
+        inside = winners.where(master.part().isin(parts))
+        master.write(M.upsert(master.read(parts), inside, KEY, update_columns=VALUE_COLUMNS, check=False))
+    return parts
+
+
 def upsert_account_master(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Apply staged account changes to the stored master as a type-1 upsert."""
+    """Apply staged account changes to the stored master as a type-1 upsert.
+
+    The master is stored in parts by account, of which only those with changes are written.  A store without one
+    starts from the landed master, which is written together with the changes.
+    """
     store = _master_store(spark, tables_dir, store_root)
-    changes = read_table(spark, tables_dir, "account_update")
-    store.replace("account_master", upsert_accounts(store.read("account_master", ACCOUNT_MASTER), changes))
-    return store.read("account_master", ACCOUNT_MASTER)
+    master, changes = _parted(store), read_table(spark, tables_dir, "account_update")
+    if master.folders():
+        apply_to_master(master, changes)
+    else:
+        master.write(upsert_accounts(store.read("account_master", ACCOUNT_MASTER), changes))
+    return master.read()
 
 
 _WINNERS_SQL = """
@@ -85,8 +113,13 @@ FROM account_master m LEFT JOIN w USING (account_code)
 def insert_missing_accounts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Append accounts known only from staged changes to the stored master."""
     store = _master_store(spark, tables_dir, store_root)
+    parted, winners = _parted(store), winning_changes(read_table(spark, tables_dir, "account_update"))
+    if parted.folders():
+        missing = M.missing_rows(parted.read(), winners, KEY)
+        if parts := parted.touched(missing):
+            parted.write(parted.read(parts).unionByName(missing))
+        return parted.read()
     master = store.read("account_master", ACCOUNT_MASTER)
-    winners = winning_changes(read_table(spark, tables_dir, "account_update"))
     store.append("account_master", M.missing_rows(master, winners, KEY))
     return store.read("account_master", ACCOUNT_MASTER)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -181,6 +182,10 @@ class TableStore:
     def _version_dir(self, name: str, version: int) -> str:
         return f"{self._table_dir(name)}/v{version:08d}"
 
+    def complete_versions(self, name: str) -> list[str]:
+        """The folders of all complete versions, oldest first."""
+        return [self._version_dir(name, v) for v in self._complete_versions(name)]
+
     def current_path(self, name: str) -> str | None:
         versions = self._complete_versions(name)
         return self._version_dir(name, versions[-1]) if versions else None
@@ -226,14 +231,14 @@ class TableStore:
         self._written.setdefault(name, []).append(target)
         return target
 
-    def prune_own_versions(self, name: str, keep: int = 2) -> list[str]:
+    def prune_own_versions(self, name: str, keep: int = 2, needed: Collection[str] = ()) -> list[str]:
         """Delete versions of ``name`` that this store wrote earlier in this run,
         keeping the newest ``keep`` of them (the current one and the one before,
         which a reader may still be scanning).  Versions written by anyone else
-        are never touched.  Returns the deleted folders."""
+        are never touched, nor are those ``needed``.  Returns the deleted folders."""
         own = self._written.get(name, [])
         current = self.current_path(name)
-        doomed = [v for v in own[:-keep] if v != current] if keep > 0 else []
+        doomed = [v for v in own[:-keep] if v != current and v not in needed] if keep > 0 else []
         for folder in doomed:
             fs, hpath = _fs_and_path(self.spark, folder)
             fs.delete(hpath, True)

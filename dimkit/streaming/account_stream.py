@@ -4,9 +4,9 @@ The stored master carries, per account, the (modified_ms, change_id) of the
 change it last applied.  A micro-batch's winning change replaces the stored
 row only when it is later than that, so changes can arrive in any order and a
 late, older change never overwrites a newer one; replaying a micro-batch
-changes nothing.  Each micro-batch writes a new version of the master, so a
-stop mid-write leaves the previous version current; versions this run wrote
-before the previous one are removed as it goes.
+changes nothing.  The master is stored in parts by account.  Each micro-batch
+writes those that it has changes for, and a stop mid-write leaves all parts as
+they were; what this run wrote and has replaced since is removed as it goes.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from dimkit.operators import keyed as M
 from dimkit.plans.accounts import KEY, UPSERT_ACCOUNT_MASTER_SQL, VALUE_COLUMNS
 from dimkit.plans.common import job_store
+from dimkit.sources.parts import PartedTable
 from dimkit.sources.schemas import ACCOUNT_MASTER
 from dimkit.sources.tables import TableStore, read_table
 from dimkit.streaming.common import landed_stream, run_to_end
@@ -46,13 +47,20 @@ def apply_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+def stored_master(store: TableStore) -> PartedTable:
+    return PartedTable(store, "account_master", STORED_MASTER, KEY)
+
+
 def upsert_accounts_continuously(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str) -> None:
-    """Stream landed account changes into the stored master, one new master
-    version per micro-batch; the checkpoint records which files were applied."""
+    """Stream landed account changes into the stored master, rewriting the parts
+    that a micro-batch touches; the checkpoint records which files were applied."""
+    master = stored_master(store)
+
     def step(batch: DataFrame, _epoch: int) -> None:
-        current = store.read("account_master", STORED_MASTER)
-        store.replace("account_master", apply_changes(current, batch))
-        store.prune_own_versions("account_master")
+        changes = batch.where(F.col("account_code").isNotNull())
+        if parts := master.touched(changes):
+            master.write(apply_changes(master.read(parts), changes))
+            master.prune()
 
     run_to_end(landed_stream(spark, landing_dir, "account_update"), step, checkpoint)
 
@@ -60,11 +68,12 @@ def upsert_accounts_continuously(spark: SparkSession, landing_dir: str, store: T
 def stream_account_upserts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the landed account changes as a stream; return the stored master."""
     store = job_store(spark, "accounts", store_root)
-    if not store.exists("account_master"):  # a restart goes on with what it has applied
+    master = stored_master(store)
+    if not master.folders():  # a restart goes on with what it has applied
         start = read_table(spark, tables_dir, "account_master").withColumn(APPLIED, F.lit(None).cast(APPLIED_TYPE))
-        store.replace("account_master", start)
+        master.write(start)
     upsert_accounts_continuously(spark, tables_dir, store, f"{store.root}/_checkpoints/accounts")
-    return store.read("account_master", STORED_MASTER).select(*MASTER_COLUMNS)
+    return master.read().select(*MASTER_COLUMNS)
 
 
 STREAM_ACCOUNT_UPSERTS_SQL = UPSERT_ACCOUNT_MASTER_SQL

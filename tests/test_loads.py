@@ -14,7 +14,8 @@ from dimkit.plans import accounts as A
 from dimkit.plans import order_loading as OL
 from dimkit.plans import registry as R
 from dimkit.plans.etl_logging import STATE_TABLES
-from dimkit.sources.schemas import ETL_LOG, ORDER_EXTRACT
+from dimkit.sources.parts import PartedTable
+from dimkit.sources.schemas import ACCOUNT_MASTER, ETL_LOG, ORDER_EXTRACT
 from dimkit.sources.tables import TableStore, read_table, seed_store
 
 from table_checks import compare_with_sql, data_root
@@ -49,6 +50,24 @@ def test_merge_fails_without_writing_on_repeated_stage_ids(spark, tmp_path):
     assert store.current_path("source_system") == before
 
 
+def test_upsert_rewrites_touched_parts_only(spark, duck, tables_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    for _ in range(2):  # the rerun finds no difference and writes nothing
+        compare_with_sql(A.upsert_account_master(spark, tables_dir, root), duck, A.UPSERT_ACCOUNT_MASTER_SQL)
+    master = PartedTable(TableStore(spark, root), "account_master_parts", ACCOUNT_MASTER, A.KEY)
+    before = master.folders()
+    assert len(before) > 4 and len({f.rsplit("/", 1)[0] for f in before.values()}) == 1
+    change = read_table(spark, tables_dir, "account_update").where("account_code is not null").limit(1).select(
+        "change_id", *A.KEY, *(F.lit("renamed").alias(c) if c == "account_name" else F.col(c) for c in A.VALUE_COLUMNS))
+    change = change.withColumn("account_code", F.lit("a new account, made up for this test"))
+    assert len(A.apply_to_master(master, change)) == 1 and A.apply_to_master(master, change) == []
+    after = master.folders()
+    assert sum(after[p] != before.get(p) for p in after) == 1
+    assert master.read().where("account_name = 'renamed'").count() == 1
+    added = A.insert_missing_accounts(spark, tables_dir, root)
+    assert added.count() == master.read().count() == duck.execute(f"SELECT count(*) + 1 FROM ({A.UPSERT_ACCOUNT_MASTER_SQL})").fetchone()[0]
+
+
 def test_merge_is_idempotent(spark, tables_dir, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     seed_store(spark, tables_dir, store, ["source_system"])

@@ -67,13 +67,13 @@ def test_account_stream_any_order_equals_batch_upsert(spark, duck, tables_dir, t
     store = TableStore(spark, str(tmp_path / "wh"))
     start = read_table(spark, tables_dir, "account_master").withColumn(
         account_stream.APPLIED, F.lit(None).cast(account_stream.APPLIED_TYPE))
-    store.replace("account_master", start)
+    account_stream.stored_master(store).write(start)
     # first run sees two files; then the rest land and the stream restarts
     checkpoint = str(tmp_path / "ck")
     account_stream.upsert_accounts_continuously(spark, landing, store, checkpoint)
     _land_in_pieces(duck, "account_update", landing, 4, "change_id", reverse=True, only=range(2, 4))
     account_stream.upsert_accounts_continuously(spark, landing, store, checkpoint)
-    out = store.read("account_master", account_stream.STORED_MASTER).select(*account_stream.MASTER_COLUMNS)
+    out = account_stream.stored_master(store).read().select(*account_stream.MASTER_COLUMNS)
     compare_with_sql(out, duck, A.UPSERT_ACCOUNT_MASTER_SQL)
 
 

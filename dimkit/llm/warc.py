@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.llm.batches import slices
-from dimkit.llm.storage import shared_folder
+from dimkit.llm.storage import shared_folder, stored
 
 #: Type of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -136,8 +136,8 @@ def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
         yield from map(writer.compress, part)
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Write ``pages`` (``page_id``, ``url``, ``html``) to Zstandard WARC archives in ``folder``.
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write ``pages`` (``page_id``, ``url``, ``html``) to Zstandard WARC archives of about ``archive_bytes`` of text in ``folder``.
 
     Of pages with equal html of at least ``least_bytes``, the one with the smallest id is stored and the others
     refer to it; a repeated row of that page is stored again.  Null html is empty, and without any id among equal
@@ -145,9 +145,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     size = F.octet_length("html")
-    firsts = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.sum(size).alias("size"))
-    roles = pages.select("digest", "page_id", "url", "html").join(firsts.select("digest", "first"), "digest")
-    original = F.when((size >= least_bytes) & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    repeated = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = stored(repeated.select("digest", "first"))  # of known size: pages stay where they are if it can be broadcast
+    archives = -(-(pages.agg(F.sum(size)).first()[0] or 0) // archive_bytes)
+    roles = pages.join(repeated, "digest", "left")
+    original = F.when((size >= least_bytes) & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))  # null for a single page
 
     def run(batches):
         def records():
@@ -159,7 +161,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         for frame in _frames(records()):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
-    frames = roles.select("page_id", "url", "html", original.alias("original")).mapInArrow(run, "frame binary")
+    dealt = roles.select("page_id", "url", "html", original.alias("original")).repartition(max(1, archives))  # equal pages too
+    frames = dealt.mapInArrow(run, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(folder)
 
 

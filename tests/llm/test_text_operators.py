@@ -98,6 +98,14 @@ def test_repeats_match_all_windows(texts, crowd):
         assert found[hashlib.md5(d).digest()] == bytes(c for j, c in enumerate(d) if j not in gone)
 
 
+def test_passages_repeat_from_400_bytes_on(texts):
+    short, long = prose(70, 200)[:399], prose(71, 200)[:400]
+    rows = [(i, f"{'abc'[i]}{short}{'xyz'[i]}{long}{'uvw'[i]}") for i in range(3)]
+    found = {bytes(r.key): bytes(r.kept) for r in repeats.remove_repeats(texts(rows)).collect()}
+    for i, text in rows:
+        assert found[hashlib.md5(text.encode()).digest()] == f"{'abc'[i]}{short}{'xyz'[i]}{'uvw'[i]}".encode()
+
+
 def test_repeated_lines_keep_one_occurrence(texts):
     line, short = prose(8, 60), "one two"
     rows = [*ODD, (1, f"{line}\n{short}\n{prose(9, 20)}"), (2, f"{prose(10, 20)}\n{line.upper()}!\n{short}"), (3, line), (3, line)]
@@ -186,6 +194,21 @@ def test_archives_round_trip_and_reject_damage(spark, tmp_path):
         warc.read_record(record[:-5] + record[-4:])
 
 
+def test_equal_pages_are_spread_over_archives(spark, tmp_path):
+    page = prose(1, 200)
+    rows = [*((i, None, page) for i in range(300)), (5, None, page), (None, None, page), (400, "http://a.example", "<p> " * 50000), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/archive", archive_bytes=100_000)
+    assert len(list((tmp_path / "archive").glob("part-*"))) >= 5
+    found = warc.read_archives(spark, f"{tmp_path}/archive").collect()
+    digest = lambda html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+    expected = Counter((i, len((html or "").encode()), digest(html), 0 if html == page and i != 0 else None) for i, _, html in rows)
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in found) == expected
+    assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in found)
+    warc.write_archives(pages.where("false"), f"{tmp_path}/none")
+    assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_phrases_are_stable_and_follow_ids(texts):
     rows = [(i, prose(i, 300)) for i in range(20)] + [(50, prose(3, 300)), (51, None), (52, "a")]
     found = {r.doc_id: r for r in phrases.compare_with_next(texts(rows)).collect()}

@@ -1,9 +1,11 @@
 """Find benchmark text inside training documents by winnowing.
 
 Both sides keep the smallest hash of every few consecutive word k-grams.  Two
-texts that share a long enough span keep the same hash inside it, so a look-up
+texts that share a long enough span keep the same hash inside it, so a match
 of the kept hashes misses no shared span; each hit is then extended word by
-word to the whole span that the two texts share.
+word to the whole span that the two texts share.  The hashes of a benchmark of
+bounded size are looked up where the documents lie; those of a larger one are
+joined with the documents' hashes.
 """
 
 from __future__ import annotations
@@ -16,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm.batches import lists, utf8, with_columns
+from dimkit.llm.batches import lists, slices, utf8, with_columns
 from dimkit.llm.hashing import runs, words
+from dimkit.llm.storage import stored
 
 #: Words of a shared span that count as contamination.
 SPAN_WORDS = 10
 #: Words of a k-gram; the winnowing window is what still fits into a span.
 GRAM_WORDS = 5
-#: Text of benchmark items that one pass over the documents looks for; larger benchmarks take more passes.
+#: Bytes of text up to which a benchmark is sent to all tasks.
 INDEX_BYTES = 32 << 20
+#: Shares into which the documents with a hash are dealt, as some hashes are frequent.
+SHARES = 16
 _FILTER_BITS = 20
 
 
@@ -105,21 +110,6 @@ class BenchmarkIndex:
                     yield p, p + n, self.item[q]
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int, span: int, gram: int) -> Iterator:
-    """Broadcast indexes of the benchmark's items, each over a bounded amount of text; one at least."""
-    share = benchmark.sparkSession.sparkContext.broadcast
-    ids, found, size, n = [], [], 0, 0
-    for i, t in benchmark.select(item_id, text).where(F.col(text).isNotNull()).toLocalIterator():
-        ids.append(i)
-        found.append(t)
-        size += len(t)
-        if size >= block_bytes:
-            yield share(BenchmarkIndex(ids, found, span, gram))
-            ids, found, size, n = [], [], 0, n + 1
-    if ids or not n:
-        yield share(BenchmarkIndex(ids, found, span, gram))
-
-
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", span_words: int = SPAN_WORDS, gram_words: int = GRAM_WORDS,
                        block_bytes: int = INDEX_BYTES) -> DataFrame:
@@ -130,12 +120,80 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     from, as strings, sorted.  Null and empty texts have no words, and items without words match nothing.  An item
     without an id still marks words.  Repeated items and documents are each judged alike.
     """
-    blocks = list(enumerate(_blocks(benchmark, item_id, item_text, block_bytes, span_words, gram_words)))
-    for k, shared in blocks:
-        docs = with_columns(docs, text, _search(shared, text), f"n_words long, __hits{k} array<int>, __items{k} array<string>")
-    hits, items = (F.flatten(F.array(*(f"__{x}{k}" for k, _ in blocks))) for x in ("hits", "items"))
-    docs = docs.withColumns({"hit_words": F.array_sort(F.array_distinct(hits)), "items": F.array_sort(F.array_distinct(items))})
-    return docs.drop(*(f"__{x}{k}" for k, _ in blocks for x in ("hits", "items")))
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("item")).where("item is not null")
+    if (items.agg(F.sum(F.octet_length("item"))).first()[0] or 0) > block_bytes:
+        return _mark_by_join(docs, items, text, span_words, gram_words)
+    rows = items.collect()  # at most block_bytes of text
+    index = BenchmarkIndex([r.id for r in rows], [r["item"] for r in rows], span_words, gram_words)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    docs = with_columns(docs, text, _search(shared, text), "n_words long, hit_words array<int>, items array<string>")
+    return docs.withColumn("items", F.array_sort("items"))
+
+
+def _fingerprints(texts: DataFrame, text: str, span: int, gram: int, sizes: list[int] | None) -> DataFrame:
+    """The ``hash`` of each kept gram of a text (``size`` 0), and of its runs of as many words as short items have.
+
+    ``sizes`` lists those numbers of words.  Without it the texts are items: a short one has one run, the whole of it.
+    """
+
+    def run(batches):
+        for batch in slices(batches, text):
+            found, rows = words(*utf8(batch.column(text)))
+            bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+            length = np.diff(bounds)
+            kept = winnowed(runs(found, gram), span - gram + 1)
+            parts = [(rows[kept], runs(found, gram)[kept], 0)]
+            for n in range(1, span) if sizes is None else sizes:
+                own = runs(found, n)
+                at = bounds[:-1][length == n] if sizes is None else np.arange(len(own))
+                parts.append((rows[at], own[at], n))
+            for row, hashes, n in parts:
+                unique = np.unique(np.stack([row.astype(np.uint64), hashes]), axis=1)
+                key = batch.column("key").take(pa.array(unique[0].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([key, pa.array(unique[1].view(np.int64)), pa.array(np.full(len(key), n, np.int32))],
+                                                 ["key", "hash", "size"])
+
+    return texts.select("key", text).mapInArrow(run, "key binary, hash long, size int")
+
+
+def _mark_by_join(docs: DataFrame, items: DataFrame, text: str, span: int, gram: int) -> DataFrame:
+    """:func:`mark_contamination` for a benchmark of any size.
+
+    Equal texts are searched once.  Each pair of a document and an item with a common hash is compared by itself.
+    """
+    items = stored(items.groupBy(F.unhex(F.md5("item")).alias("key")).agg(F.first("item").alias("item"), F.collect_set("id").alias("ids")))
+    grams = stored(_fingerprints(items, "item", span, gram, None))
+    sizes = [r.size for r in grams.where("size > 0").select("size").distinct().collect()]  # fewer than a span has words
+    whole = docs.select(F.unhex(F.md5(text)).alias("key"), F.col(text).alias("text")).where("key is not null").dropDuplicates(["key"])
+    share = F.pmod(F.xxhash64("key"), SHARES).cast("int").alias("share")
+    dealt = grams.select(F.col("key").alias("item_key"), "hash", "size", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    met = _fingerprints(whole, "text", span, gram, sizes).select("*", share).join(dealt, ["hash", "size", "share"])
+    met = met.select(F.col("key").alias("own"), "item_key").distinct()
+    pairs = whole.join(met, F.col("key") == F.col("own")).select("item_key", F.col("key").alias("own"), "text")
+    pairs = pairs.join(items, F.col("item_key") == F.col("key")).select("own", "text", "item", "ids")
+
+    def compare(batch: pa.RecordBatch) -> list:
+        hits = []
+        for own, item in zip(batch.column("text"), batch.column("item")):
+            hashes, rows = words(*utf8(pa.array([own.as_py()], pa.string())))
+            index = BenchmarkIndex([0], [item.as_py()], span, gram)
+            hits.append(sorted({i for a, b, _ in index.find(hashes, rows, np.array([0, len(hashes)])) for i in range(a, b)}))
+        return [pa.array(hits, pa.list_(pa.int32()))]
+
+    hits = stored(with_columns(pairs, "text", compare, "hits array<int>").select("own", "hits", "ids").where("size(hits) > 0"))
+    marked = hits.select("own", F.explode("hits").alias("hit")).groupBy("own").agg(F.array_sort(F.collect_set("hit")).alias("__hits"))
+    named = hits.select("own", F.explode("ids").alias("id")).groupBy("own").agg(F.array_sort(F.collect_set("id")).alias("__items"))
+    found = marked.join(named.withColumnRenamed("own", "__named"), F.col("own") == F.col("__named"), "left").drop("__named")
+    found = found.withColumnRenamed("own", "__own")
+
+    def count(batch: pa.RecordBatch) -> list:
+        _, rows = words(*utf8(batch.column(text)))
+        return [pa.array(np.bincount(rows, minlength=batch.num_rows))]
+
+    docs = with_columns(docs, text, count, "n_words long").drop("hit_words", "items")
+    docs = docs.join(found, F.unhex(F.md5(F.col(text))) == F.col("__own"), "left")
+    return docs.withColumns({"hit_words": F.coalesce("__hits", F.array().cast("array<int>")),
+                             "items": F.coalesce("__items", F.array().cast("array<string>"))}).drop("__own", "__hits", "__items")
 
 
 def _search(shared, text: str):

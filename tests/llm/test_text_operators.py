@@ -48,6 +48,31 @@ def test_decontamination_marks_whole_shared_spans(texts, spark, block_bytes):
     assert found[90].n_words == found[91].n_words == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_decontamination_matches_all_windows(texts, spark, block_bytes):
+    pick = random.Random(12)
+    kinds = [f"k{i}" for i in range(3)]
+    items = [(i % 9 or None, " ".join(pick.choices(kinds, k=pick.choice([0, 3, 6, 7, 11, 14])))) for i in range(12)]
+    docs = [(i, " ".join(pick.choices(kinds, k=pick.choice([0, 2, 9, 60])))) for i in range(40)]
+    docs += [(50 + i, f"k0 {text} k1") for i, (_, text) in enumerate(items)] + [(90, None), (3, docs[3][1])]
+    benchmark = spark.createDataFrame([*items, items[1], (99, None)], "item_id long, text string")
+    found = decontamination.mark_contamination(texts(docs), benchmark, span_words=7, gram_words=3, block_bytes=block_bytes)
+    expected = []
+    for doc_id, text in docs:
+        own, hit, ids = (text or "").split(), set(), set()
+        for item_id, item in items:
+            item = item.split()
+            n = min(7, len(item))
+            for i in range(len(item) - n + 1 if n else 0):
+                for j in range(len(own) - n + 1):
+                    if own[j:j + n] == item[i:i + n]:
+                        hit |= set(range(j, j + n))
+                        ids |= {str(item_id)} - {"None"}
+        expected.append((doc_id, len(own), sorted(hit), sorted(ids)))
+    rows = [(r.doc_id, r.n_words, r.hit_words, r["items"]) for r in found.collect()]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+
+
 def test_common_bytes_are_tallied():
     pick = random.Random(1)
     pairs = [sum(pick.choice([0, 0, 1, 128, 255, pick.randrange(256)]) << 8 * i for i in range(8)) for _ in range(500)]

@@ -114,24 +114,20 @@ def assign_log_ids(records: DataFrame, order_by: Sequence[str | Column], after:
     return assign_sequence(records, order_by, after + 1, "log_id")
 
 
-def capture_errors(df: DataFrame, rules: Mapping[str, Column], key: Sequence[str], ts: Column,
-                   script_name: str, severity: int = 16, error_number: int = 50000,
-                   error_state: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into (error rows, passing rows).
+def with_broken_rules(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that a row breaks.
 
-    ``rules`` maps a rule name to a Boolean Column that is true when a row
-    breaks the rule.  Each broken rule yields one error row shaped for
-    :func:`format_errors`, with the rule name as its message; rows breaking
-    no rule pass.  Nothing raises, so a load carries on whatever rows fail.
+    ``rules`` maps a rule name to a Boolean Column that is true when a row breaks the rule.
     """
-    failed = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull()
-    )
-    tagged = df.withColumn("_failed", failed)
-    passing = tagged.where(F.size("_failed") == 0).drop("_failed")
-    errors = tagged.where(F.size("_failed") > 0).select(
-        *key, F.explode("_failed").alias("rule"), ts.alias("ts")
-    ).select(
+    checks = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()])
+    return df.withColumn("broken_rules", F.filter(checks, lambda x: x.isNotNull()))
+
+
+def rule_errors(checked: DataFrame, key: Sequence[str], ts: Column, script_name: str, severity: int = 16,
+                error_number: int = 50000, error_state: int = 1) -> DataFrame:
+    """One error row, shaped for :func:`format_errors`, for each of a row's
+    ``broken_rules``, with the rule name as its message."""
+    return checked.select(*key, F.explode("broken_rules").alias("rule"), ts.alias("ts")).select(
         *key, "rule", "ts",
         F.lit(script_name).alias("script_name"),
         F.lit(severity).cast("int").alias("severity"),
@@ -139,4 +135,14 @@ def capture_errors(df: DataFrame, rules: Mapping[str, Column], key: Sequence[str
         F.lit(error_state).cast("int").alias("error_state"),
         F.col("rule").alias("error_message"),
     )
-    return errors, passing
+
+
+def capture_errors(df: DataFrame, rules: Mapping[str, Column], key: Sequence[str], ts: Column,
+                   script_name: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into (error rows, passing rows).
+
+    Rows that break no rule pass; the others yield an error row per broken
+    rule.  Nothing raises, so a load carries on whatever rows fail.
+    """
+    checked = with_broken_rules(df, rules)
+    return rule_errors(checked, key, ts, script_name), checked.where(F.size("broken_rules") == 0).drop("broken_rules")

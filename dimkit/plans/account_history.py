@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimkit.operators.ordering import DAY_MS, with_next_in_order
 from dimkit.plans.common import job_store
-from dimkit.sources.tables import read_table
+from dimkit.sources.tables import TableStore, read_table
 
 VALUES = ["account_name", "segment", "region_code", "country_code", "is_active", "credit_limit", "source_system_id"]
 QUARANTINE = "account_update_quarantine"
@@ -46,14 +46,19 @@ def account_versions(master: DataFrame, changes: DataFrame) -> DataFrame:
     return spans.select("account_code", "valid_from_ms", until.alias("valid_to_ms"), until.isNull().alias("is_current"), "account.*")
 
 
+def store_history(store: TableStore, versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Store the account versions that follow from ``changes``, and aside those changes that lack an account code or time."""
+    store.replace(QUARANTINE, changes.where("account_code is null or modified_ms is null"))
+    store.replace("account_history", versions)
+    return store.read("account_history")
+
+
 def build_account_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Store the account dimension with full history; changes without account
     code or modification time are stored in ``account_update_quarantine``."""
     store = job_store(spark, "account-history", store_root)
     changes = read_table(spark, tables_dir, "account_update")
-    store.replace(QUARANTINE, changes.where("account_code is null or modified_ms is null"))
-    store.replace("account_history", account_versions(read_table(spark, tables_dir, "account_master"), changes))
-    return store.read("account_history")
+    return store_history(store, account_versions(read_table(spark, tables_dir, "account_master"), changes), changes)
 
 
 ACCOUNT_HISTORY_CTES = """

@@ -48,7 +48,8 @@ def begin_batch(store: TableStore, batch_id: str, now: _dt.datetime) -> None:
     batch = spark.createDataFrame([(batch_id, now.date(), now.strftime("%H:%M:%S.%f"))], ETL_BATCH)
     store.append("etl_batch", batch.join(known, "batch_id", "left_anti"))
     live = store.read("etl_log", LIVE_LOG)
-    store.append("etl_log_history", L.not_archived(live, store.read("etl_log_history", LIVE_LOG)))
+    archived = L.not_archived(live, store.read("etl_log_history", LIVE_LOG))
+    store.append("etl_log_history", archived, sort_by=["log_created_date", "log_created_time"])
     store.replace("etl_log", spark.createDataFrame([], LIVE_LOG))
 
 

@@ -123,12 +123,26 @@ def validate_orders(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return L.capture_errors(distinct, order_rules(), ["record_id"], F.col("extracted_at"), VALIDATION_SCRIPT)
 
 
+CHECKED_ORDERS = T.StructType([*ORDER_EXTRACT.fields, T.StructField("broken_rules", T.ArrayType(T.StringType())),
+                               T.StructField("passes", T.BooleanType())])
+
+
+def passing_orders(store: TableStore) -> DataFrame:
+    """The landed rows, as they landed, that passed the last check stored in ``orders_checked``."""
+    return store.read("orders_checked", CHECKED_ORDERS).where("passes").select(*ORDER_EXTRACT.fieldNames())
+
+
 def capture_order_validation_errors(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """One error row per distinct (record_id, broken rule) of the landed orders.
-    Rows that break no rule are stored as they landed, in ``orders_passing``."""
-    errors, passing = L.capture_errors(read_table(spark, tables_dir, "order_extract"), order_rules(), ["record_id"],
-                                       F.col("extracted_at"), VALIDATION_SCRIPT)
-    job_store(spark, "validation", store_root).replace("orders_passing", passing)
+
+    The landed rows are read once and stored in ``orders_checked``, those that
+    pass apart from the others; see :func:`passing_orders`.
+    """
+    store = job_store(spark, "validation", store_root)
+    checked = L.with_broken_rules(read_table(spark, tables_dir, "order_extract"), order_rules())
+    store.replace("orders_checked", checked.withColumn("passes", F.size("broken_rules") == 0), ["passes"])
+    failed = store.read("orders_checked", CHECKED_ORDERS).where(~F.col("passes"))
+    errors = L.rule_errors(failed, ["record_id"], F.col("extracted_at"), VALIDATION_SCRIPT)
     return errors.dropDuplicates(["record_id", "rule"])  # copies of a record are identical and break the same rules
 
 

@@ -245,9 +245,13 @@ class TableStore:
         self._written[name] = [v for v in own if v not in doomed]
         return doomed
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
         """Append rows to the current version, or beside the landed table
-        (creating the table if there is neither).  Only ``df`` is written."""
+        (creating the table if there is neither).  Only ``df`` is written.
+        With ``sort_by`` each new file covers a range of its own, so that
+        Parquet's statistics let a query on a range skip the other files."""
+        if sort_by:
+            df = df.orderBy(*sort_by)
         path = self.current_path(name)
         if path is None:
             if self._landed_path(name) is None:

@@ -72,6 +72,22 @@ def test_rotation_keeps_ids_and_reruns_safely(spark, tmp_path):
     assert store.read("etl_batch", ETL_BATCH).count() == 1
 
 
+def test_archived_rows_are_clustered_by_time(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i * 37 % 80) for i in range(400)]  # made-up log rows of 80 days
+    rows = [(i, None, 0, "s", None, None, day, f"{i % 24:02}:00:00.000000") for i, day in enumerate(days)]
+    store.replace("etl_log", spark.createDataFrame(rows, ETL_LOG))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these few rows would go into one file
+    try:
+        EL.begin_batch(store, "b-1", dt.datetime(2024, 6, 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    history = store.read("etl_log_history", ETL_LOG).withColumn("file", F.input_file_name())
+    week = history.where(F.col("log_created_date").between(dt.date(2024, 2, 1), dt.date(2024, 2, 7)))
+    assert history.count() == 400 and week.count() == 35
+    assert history.select("file").distinct().count() >= 8 and week.select("file").distinct().count() <= 2
+
+
 def test_assign_sequence_is_dense_over_many_partitions(spark):
     from dimkit.operators.ordering import assign_sequence
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))

@@ -125,7 +125,8 @@ def test_validation_stores_passing_rows(spark, tmp_path):
     _orders(spark, {}, {"record_id": 2, "amount": None}).write.parquet(f"{tmp_path}/in/order_extract.parquet")
     broken = OL.capture_order_validation_errors(spark, f"{tmp_path}/in", f"{tmp_path}/wh").collect()
     assert [(r.record_id, r.rule) for r in broken] == [(2, "amount_missing")]
-    assert [r.record_id for r in TableStore(spark, f"{tmp_path}/wh").read("orders_passing").collect()] == [1]
+    landed = read_table(spark, f"{tmp_path}/in", "order_extract").where("record_id = 1")
+    assert OL.passing_orders(TableStore(spark, f"{tmp_path}/wh")).collect() == landed.collect()
 
 
 def test_failed_casts_are_reported(spark):

@@ -171,29 +171,37 @@ def with_business_days(df: DataFrame, col: str, holidays: DataFrame | None = Non
     )
 
 
+def _weekdays_until(d: Column) -> Column:
+    """Mondays to Fridays from 1969-12-29, a Monday, up to and including ``d``; negative before it."""
+    days = F.unix_date(d) + F.lit(3)
+    return F.floor(days / F.lit(7)) * F.lit(5) + F.least(F.pmod(days, F.lit(7)) + F.lit(1), F.lit(5))
+
+
 def with_business_days_between(df: DataFrame, start_col: str, end_col: str, holidays: DataFrame | None = None,
                                name: str = "business_days") -> DataFrame:
     """Add the number of business days d with start < d <= end (negated when
     end is before start); NULL when either date is NULL.
 
-    A cumulative business-day count over a calendar spine turns every count
-    into the difference of two lookups, so the cost per row is two equi-join
-    probes whatever the distance.  The spine spans the dates in use, one row
-    per day: its size is bounded by that span, not by the row count, and the
-    single ordered window over it stays small.
+    Weekdays are calculated.  Only the holidays among them are looked up, in a
+    table with their number up to each day from the first holiday to the last,
+    so its size depends on the holiday list alone and ``df`` is read once.
     """
-    spark = df.sparkSession
-    bounds = df.agg(F.least(F.min(start_col), F.min(end_col)).alias("lo"),
-                    F.greatest(F.max(start_col), F.max(end_col)).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(name, F.lit(None).cast("int"))
-    spine = with_business_days(date_spine(spark, bounds["lo"], bounds["hi"], inclusive=True, col="_d"), "_d", holidays)
-    cumulative = spine.select("_d", F.sum(F.col("is_business_day").cast("int")).over(Window.orderBy("_d")).alias("_cum"))
-    a = cumulative.select(F.col("_d").alias("_start_d"), F.col("_cum").alias("_start_cum"))
-    b = cumulative.select(F.col("_d").alias("_end_d"), F.col("_cum").alias("_end_cum"))
-    joined = (df.join(a, F.col(start_col) == F.col("_start_d"), "left")
-                .join(b, F.col(end_col) == F.col("_end_d"), "left"))
-    return joined.select(*df.columns, (F.col("_end_cum") - F.col("_start_cum")).cast("int").alias(name))
+    between = _weekdays_until(F.col(end_col)) - _weekdays_until(F.col(start_col))
+    off = holiday_dates(holidays, df.sparkSession).where(D.is_weekday(F.col("_holiday_date")))
+    first, last = off.agg(F.min("_holiday_date"), F.max("_holiday_date")).first()
+    if first is None:
+        return df.withColumn(name, between.cast("int"))
+    spine = date_spine(df.sparkSession, first, last, inclusive=True, col="_d").join(off, F.col("_d") == F.col("_holiday_date"), "left")
+    so_far = spine.select("_d", F.count("_holiday_date").over(Window.orderBy("_d")).alias("_off"))
+
+    def until(col: str, label: str) -> tuple[DataFrame, Column]:
+        """The holidays up to each day, and the condition that finds those up to ``col``; none before the first holiday."""
+        return so_far.select(F.col("_d").alias(f"_{label}"), F.col("_off").alias(f"_{label}_off")), (
+            F.when(F.col(col) > F.lit(last), F.lit(last)).otherwise(F.col(col)) == F.col(f"_{label}"))
+
+    joined = df.join(*until(start_col, "start"), "left").join(*until(end_col, "end"), "left")
+    holidays_between = F.coalesce("_end_off", F.lit(0)) - F.coalesce("_start_off", F.lit(0))
+    return joined.select(*df.columns, (between - holidays_between).cast("int").alias(name))
 
 
 def with_unknown_member(dim: DataFrame, key: str = "full_date", value: DateLike = "1900-01-01") -> DataFrame:

@@ -9,6 +9,7 @@ values different ones, and the holder of the key can turn them back.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Callable
 from datetime import date
 from hashlib import blake2b
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from dimkit.llm.batches import texts, with_columns
 
+#: Setting that holds the key, of up to 64 bytes; Spark hides settings called secret from its logs.
+KEY_SETTING = "spark.dimkit.pseudonym.secret"
 ROUNDS = 8
 #: Values that each Python worker keeps with their pseudonyms.
 CACHED_VALUES = 100_000
@@ -168,8 +171,17 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
         *columns, *(["private_kinds"] if "private_kinds" not in columns else []))
 
 
-def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key in production") -> DataFrame:
-    """Every document with its personal data replaced, the number of values replaced and their kinds."""
+def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced, the number of values replaced and their kinds.
+
+    The key is taken from the setting ``spark.dimkit.pseudonym.secret`` unless given.  Without either, a key that anyone
+    can read here is used, with a warning: it serves trials only, since whoever knows the key can undo the pseudonyms.
+    """
+    if key is None:
+        setting = spark.conf.get(KEY_SETTING, None)
+        if not setting:
+            warnings.warn(f"{KEY_SETTING} is not set: these pseudonyms can be undone by anyone", stacklevel=2)
+        key = (setting or "replace this key in production").encode()
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return pseudonymise(docs, key).select(
         "doc_id", "text", F.size("private_kinds").alias("n_private"), F.array_sort(F.array_distinct("private_kinds")).alias("private_kinds"))

@@ -260,6 +260,18 @@ def test_pseudonyms_keep_format_and_links(texts):
         assert pseudonyms.pseudonym(value, kind, b"key", back=True) == private[start:end]
 
 
+def test_pseudonym_key_comes_from_the_setting(spark, texts, tmp_path):
+    texts([(1, "from 10.20.30.40 on 1999-12-31")]).write.parquet(f"{tmp_path}/documents.parquet")  # made up for this test
+    with pytest.warns(UserWarning, match="not set"):
+        open_key = pseudonyms.documents_with_pseudonyms(spark, str(tmp_path)).first().text
+    spark.conf.set(pseudonyms.KEY_SETTING, "a key")
+    try:
+        found = pseudonyms.documents_with_pseudonyms(spark, str(tmp_path)).first().text
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert found == pseudonyms.documents_with_pseudonyms(spark, str(tmp_path), b"a key").first().text != open_key
+
+
 def test_quality_on_held_out_rows(spark):
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).replace(" ", " | ") + " ###", "en", None) for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, lang string, source string")

@@ -29,7 +29,7 @@ from dimkit.sources.tables import shared_dir
 
 PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 #: Rows that one task sorts and numbers, about.
-SEQUENCE_ROWS = 1 << 21
+SEQUENCE_ROWS = 1 << 17
 #: Marks in a day up to which each event is compared with those of its day.
 MARKS_PER_DAY = 256
 

@@ -27,6 +27,13 @@ def test_assign_sequence_matches_sorted_enumeration(spark, rows, parts):
     assert [(ts, k) for _, ts, k in got] == sorted(rows)
 
 
+def test_numbering_spreads_rows_over_tasks(spark):
+    numbered = assign_sequence(spark.range(300_000), [F.col("id").desc()], 1, "seq")
+    assert numbered.where("seq + id != 300000").count() == 0
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 200_000
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.sets(st.tuples(INSTANTS, st.integers(min_value=0, max_value=5)), max_size=60))
 def test_next_in_order_matches_python(spark, rows):

@@ -172,6 +172,24 @@ def test_bounds_do_not_change_what_is_similar():
     assert min(seen.values()) > 100
 
 
+def test_long_lines_that_differ_are_told_apart_without_counting_edits(monkeypatch):
+    pick, pairs = random.Random(4), []
+    for i in range(160):
+        a = prose(i, 60)
+        b = list(a) if i % 2 else list(prose(1000 + i, 60))
+        for _ in range(i // 4):
+            b[pick.randrange(len(b))] = pick.choice("aé日 ")
+        pairs.append((a, "".join(b), b"a%d" % i, b"b%d" % i))
+    most = [int(0.2 * max(len(a), len(b)) + 1e-9) for a, b, *_ in pairs]
+    least, exact = lines.fewest_edits([p[:2] for p in pairs], most), [edits(a, b) for a, b, *_ in pairs]
+    assert all(x <= y or y > z for x, y, z in zip(least, exact, most))
+    counted, count = [], lines.edits_within
+    monkeypatch.setattr(lines, "edits_within", lambda a, b, most: counted.append(count(a, b, most)) or counted[-1])
+    found = lines._settled(pairs, 0.8)
+    assert found == [p[2:] for p, n, z in zip(pairs, exact, most) if n <= z] and len(found) >= 80
+    assert len(counted) <= 1.1 * len(found) and lines._settled([], 0.8) == []
+
+
 @pytest.mark.parametrize("block", [1 << 10, 3])
 def test_groups_of_lines_match_all_pairs(texts, monkeypatch, block):
     monkeypatch.setattr(lines, "BLOCK", block)

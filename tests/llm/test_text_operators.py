@@ -208,6 +208,29 @@ def test_groups_of_lines_match_all_pairs(texts, monkeypatch, block):
     assert len(set(root)) > 8 and len(wrong) <= 2  # a line may share no whole run of words with those it is similar to
 
 
+def test_lines_that_share_several_runs_are_brought_together_once(spark):
+    one, other, third = 0b1, 0b11, -1
+    rows = [([1, 2, 3, 4], 50, one), ([1, 2, 3, 5], 52, other), ([1, 2, 6, 7], 50, third), ([8], 50, one + 4), ([8], 90, one)]
+    met = lines._meetings(spark.createDataFrame(rows, "runs array<int>, size int, simhash long"), 4, 0.8).collect()
+    assert sorted(r.simhash for r in met) == [one, other] and len({r.company for r in met}) == 1
+
+
+@pytest.mark.parametrize("crowd", [1 << 15, 40])
+def test_companies_hold_every_close_pair(monkeypatch, crowd):
+    monkeypatch.setattr(lines, "CROWD", crowd)
+    pick = np.random.default_rng(5)
+    run = np.sort(np.r_[pick.integers(0, 60, 400), np.full(35, 70), np.full(50, 80)])
+    size, prints = pick.integers(40, 60, len(run)), pick.integers(0, 1 << 7, len(run)).astype(np.uint64)
+    numbers, members = lines._companies(run, size, prints, 1, 0.8)
+    held = {}
+    for number, member in zip(numbers.tolist(), members.tolist()):
+        held.setdefault(number, set()).add(member)
+    close = [(i, j) for i in range(len(run)) for j in range(i) if run[i] == run[j] and (prints[i] ^ prints[j]).bit_count() <= 1
+             and abs(size[i] - size[j]) <= 0.2 * max(size[i], size[j])]
+    assert len(close) > 50 and all(any({int(prints[i]), int(prints[j])} <= x for x in held.values()) for i, j in close)
+    assert all(len(x) == 0 for x in lines._companies(run[:0], size[:0], prints[:0], 1, 0.8))
+
+
 def test_edited_lines_are_found(texts):
     pick, rows = random.Random(3), []
     for i in range(240):

@@ -190,6 +190,21 @@ def test_long_lines_that_differ_are_told_apart_without_counting_edits(monkeypatc
     assert len(counted) <= 1.1 * len(found) and lines._settled([], 0.8) == []
 
 
+def test_edits_of_many_pairs_are_counted_exactly():
+    pick, pairs = random.Random(7), []
+    for i in range(200):
+        a = "".join(pick.choice("abcdé日 ") for _ in range(pick.randint(60, 150)))
+        b = a[pick.randrange(9):]
+        for _ in range(i // 6):
+            at = pick.randrange(len(b))
+            b = b[:at] + pick.choice(["", "x", "ab"]) + b[at + pick.randrange(3):]
+        pairs.append((a, b)[::pick.choice([1, -1])])
+    most = [int(0.2 * max(map(len, pair)) + 1e-9) for pair in pairs]
+    found, exact = lines.fewest_edits(pairs, most), [edits(*pair) for pair in pairs]
+    assert all(x == y if y <= z else x > z for x, y, z in zip(found, exact, most))
+    assert 50 < sum(y <= z for y, z in zip(exact, most)) < 190
+
+
 @pytest.mark.parametrize("block", [1 << 10, 3])
 def test_groups_of_lines_match_all_pairs(texts, monkeypatch, block):
     monkeypatch.setattr(lines, "BLOCK", block)
